@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.events import LATE_AFTER_SECONDS, invalid_reason, is_valid, lateness_seconds, utc_day
+from linkrank.operators.graph import CrawlGraph
 from linkrank.operators.ordering import top_k_per_group
+from linkrank.operators.pagerank import RankGraph
 
 EVENT_COLUMNS = ["event_id", "src_page", "dst_page", "action", "event_time", "arrival_time", "crawler"]
 
@@ -139,3 +141,28 @@ def target_counts(events: DataFrame) -> DataFrame:
         )
         .withColumn("net", F.col("adds") - F.col("drops"))
     )
+
+
+def base_links(graph: CrawlGraph) -> DataFrame:
+    """Crawl links with their occurrence counts: ``src, dst, links``."""
+    return graph.links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+
+
+def current_links(graph: CrawlGraph, events: DataFrame) -> DataFrame:
+    """Crawl links after applying the latest valid observation of each link."""
+    return apply_decisions(base_links(graph), latest_decisions(valid_events(events)))
+
+
+def current_graph(graph: CrawlGraph, links: DataFrame) -> RankGraph:
+    """Pages of the crawl graph plus every endpoint of ``links``; degrees from ``links``."""
+    endpoints = (
+        graph.pages.select("page")
+        .unionByName(links.select(F.col("src").alias("page")))
+        .unionByName(links.select(F.col("dst").alias("page")))
+        .distinct()
+    )
+    degree = links.groupBy(F.col("src").alias("page")).agg(F.sum("links").alias("out_degree"))
+    pages = endpoints.join(degree, "page", "left").select(
+        "page", F.coalesce(F.col("out_degree"), F.lit(0)).cast("long").alias("out_degree")
+    )
+    return RankGraph(pages, links)

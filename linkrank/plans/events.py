@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from linkrank.functions.text import tie_key
 from linkrank.operators import events as E
 from linkrank.operators.approx import approx_distinct
-from linkrank.operators.graph import CrawlGraph
 from linkrank.operators.ordering import top_k
-from linkrank.operators.pagerank import RankGraph, RankResult, pagerank
+from linkrank.operators.pagerank import RankResult, pagerank
 from linkrank.plans.crawl import crawl_graph, rank_crawl
 
 
@@ -22,35 +21,10 @@ def link_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/link_events.parquet").select(*E.EVENT_COLUMNS)
 
 
-def base_links(graph: CrawlGraph) -> DataFrame:
-    """Crawl links with their occurrence counts: ``src, dst, links``."""
-    return graph.links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
-
-
-def current_links(graph: CrawlGraph, events: DataFrame) -> DataFrame:
-    """Crawl links after applying the latest valid observation of each link."""
-    return E.apply_decisions(base_links(graph), E.latest_decisions(E.valid_events(events)))
-
-
-def current_graph(graph: CrawlGraph, links: DataFrame) -> RankGraph:
-    """Pages of the crawl graph plus every endpoint of ``links``; degrees from ``links``."""
-    endpoints = (
-        graph.pages.select("page")
-        .unionByName(links.select(F.col("src").alias("page")))
-        .unionByName(links.select(F.col("dst").alias("page")))
-        .distinct()
-    )
-    degree = links.groupBy(F.col("src").alias("page")).agg(F.sum("links").alias("out_degree"))
-    pages = endpoints.join(degree, "page", "left").select(
-        "page", F.coalesce(F.col("out_degree"), F.lit(0)).cast("long").alias("out_degree")
-    )
-    return RankGraph(pages, links)
-
-
 def rank_current(spark: SparkSession, data_dir: str, **options) -> RankResult:
     graph = crawl_graph(spark, data_dir)
-    links = current_links(graph, link_events(spark, data_dir))
-    return pagerank(current_graph(graph, links), **options)
+    links = E.current_links(graph, link_events(spark, data_dir))
+    return pagerank(E.current_graph(graph, links), **options)
 
 
 def dedupe_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +36,7 @@ def link_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_links(crawl_graph(spark, data_dir), link_events(spark, data_dir))
+    return E.current_links(crawl_graph(spark, data_dir), link_events(spark, data_dir))
 
 
 def daily_link_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +78,3 @@ def approx_daily_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = E.dedupe_events(link_events(spark, data_dir)).withColumn("day", E.utc_day())
     return approx_distinct(ev, ["day"], "src_page", "est_sources")
 
-
-def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid events that arrived more than six hours after they were seen (batch form)."""
-    return E.late_events(link_events(spark, data_dir))
