@@ -22,6 +22,15 @@ def tokens(line: Column) -> Column:
     )
 
 
+def first_token(line: Column) -> Column:
+    """The first token of a line, or the empty string for a blank line.
+
+    An anchored match that stops at the first token, so filters on the page id
+    never split the whole (possibly very long) line.
+    """
+    return F.coalesce(F.regexp_extract(line, r"^[ \t\r\n\f]*([^ \t\r\n\f]*)", 1), F.lit(""))
+
+
 def head(arr: Column) -> Column:
     """First element of a non-empty array."""
     return F.element_at(arr, 1)

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import MIN_PAGE_ID_LENGTH, head, tail, tokens
+from linkrank.functions.text import MIN_PAGE_ID_LENGTH, first_token, tail, tokens
 from linkrank.operators.pagerank import RankGraph
 
 
@@ -40,11 +40,10 @@ class UndeclaredTargetsError(ValueError):
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per non-blank line: ``file_name, byte_offset, page, neighbors``."""
-    t = tokens(F.col("line"))
     return (
-        lines.select("file_name", "byte_offset", t.alias("_t"))
-        .where(F.size("_t") > 0)
-        .select("file_name", "byte_offset", head(F.col("_t")).alias("page"), tail(F.col("_t")).alias("neighbors"))
+        lines.select("file_name", "byte_offset", "line", first_token(F.col("line")).alias("page"))
+        .where(F.col("page") != "")
+        .select("file_name", "byte_offset", "page", tail(tokens(F.col("line"))).alias("neighbors"))
     )
 
 
@@ -150,10 +149,8 @@ def quarantined_lines(lines: DataFrame, min_length: int = MIN_PAGE_ID_LENGTH) ->
     Reasons: ``blank`` (no token), ``short_id`` (page id under ``min_length``
     characters) and ``repeated_page`` (the page has an earlier line).
     """
-    t = tokens(F.col("line"))
-    tagged = lines.select("file_name", "byte_offset", "line", t.alias("_t")).withColumn(
-        "page", F.when(F.size("_t") > 0, head(F.col("_t")))
-    )
+    first = first_token(F.col("line"))
+    tagged = lines.select("file_name", "byte_offset", "line", F.when(first != "", first).alias("page"))
     blank = tagged.where(F.col("page").isNull()).select("file_name", "byte_offset", "line", F.lit("blank").alias("reason"))
     short = tagged.where(F.col("page").isNotNull() & (F.length("page") < min_length)).select(
         "file_name", "byte_offset", "line", F.lit("short_id").alias("reason")

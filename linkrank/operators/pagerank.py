@@ -11,14 +11,16 @@ rounds when that is given.
 
 Physical plan per round (one shuffle):
 
-* the rank state ``(page, out_degree, rank)`` is hash-partitioned by page and
-  checkpointed, and the edge table ``(src, dst, links)`` is hash-partitioned
-  by src with the same partition count, so joining ranks to out-links needs no
-  exchange;
+* each round's rank state ``(page, out_degree, rank)`` is written as a Parquet
+  table bucketed by page under the checkpoint folder (which cuts the lineage
+  and survives executor loss), and the edge table ``(src, dst, links)`` is
+  bucketed by src with the same bucket count, so joining ranks to out-links
+  needs no exchange;
 * contributions are summed per target with a partial (map-side) aggregate
   before the only shuffle, so a heavily linked page costs one row per task;
 * the sums are partitioned by target, i.e. by page, so merging them into the
-  state is again exchange-free.
+  state is again exchange-free; the residual is gathered by an
+  ``Observation`` while the new state is written, so a round is one job.
 
 Sources with very many out-links would make one task of the co-partitioned
 join hold a large share of all edges.  Their edges are kept apart, spread over
@@ -35,10 +37,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linkrank.session import ensure_checkpoint_dir, shuffle_partitions
+from linkrank.session import TableStash
 
 DAMPING = 0.85
 THRESHOLD = 1.0
@@ -99,23 +101,19 @@ def _residual_term(kind: str):
     raise ValueError(f"unknown residual kind {kind!r}")
 
 
-def _split_edges(state: DataFrame, edges: DataFrame, keys: list[str], n: int, hot_degree: int):
+def _split_edges(stash: TableStash, state: DataFrame, edges: DataFrame, keys: list[str], hot_degree: int):
     degrees = state.select(*keys, F.col("page").alias("src"), "out_degree")
     with_degree = edges.join(degrees, [*keys, "src"])
-    cold = (
-        with_degree.where(F.col("out_degree") < hot_degree)
-        .select(*keys, "src", "dst", "links")
-        .repartition(n, *keys, "src")
-        .checkpoint()
+    cold = stash.save(
+        with_degree.where(F.col("out_degree") < hot_degree).select(*keys, "src", "dst", "links"), "cold", [*keys, "src"]
     )
     buckets = F.ceil(F.col("out_degree") / F.lit(hot_degree))
-    hot = (
-        with_degree.where(F.col("out_degree") >= hot_degree)
-        .select(*keys, "src", "dst", "links", F.pmod(F.hash("dst"), buckets).cast("int").alias("salt"))
-        .repartition(n, *keys, "src", "salt")
-        .checkpoint()
+    hot_rows = with_degree.where(F.col("out_degree") >= hot_degree).select(
+        *keys, "src", "dst", "links", F.pmod(F.hash("dst"), buckets).cast("int").alias("salt")
     )
-    return cold, hot, not hot.isEmpty()
+    counter = Observation(f"hot_edges_{stash.tag}")
+    hot = stash.save(hot_rows.observe(counter, F.count(F.lit(1)).alias("n")), "hot", [*keys, "src", "salt"])
+    return cold, hot, counter.get["n"] > 0
 
 
 def _round(state: DataFrame, cold: DataFrame, hot: DataFrame, has_hot: bool, keys: list[str],
@@ -172,8 +170,7 @@ def pagerank(
     """
     pages = graph.pages
     spark = pages.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = shuffle_partitions(spark)
+    stash = TableStash(spark)
     keys = list(graph.keys)
     limit = max_iterations if rounds is None else None
 
@@ -188,25 +185,28 @@ def pagerank(
     )
     done_at_start = F.col("start") >= F.lit(max_iterations) if limit is not None else F.lit(False)
     state = state.withColumn("stopped", F.when(done_at_start, F.col("start")).cast("int"))
-    state = state.repartition(n, *keys, "page").checkpoint()
+    sizes = Observation(f"pages_{stash.tag}")
+    state = stash.save(state.observe(sizes, F.count(F.lit(1)).alias("n")), "state0", [*keys, "page"])
+    if sizes.get["n"] == 0:
+        empty = state.select(*keys, "page", "out_degree", "rank", F.col("start").alias("iterations"))
+        hist = _snapshot(state, keys, F.col("start")) if keep_history else None
+        return RankResult(empty, _empty_trace(spark, keys, graph), hist, 0 if not keys else None, False if not keys else None)
 
     edges = graph.edges.select(*keys, "src", "dst", F.col("links").cast("long").alias("links"))
-    cold, hot, has_hot = _split_edges(state, edges, keys, n, hot_degree)
+    cold, hot, has_hot = _split_edges(stash, state, edges, keys, hot_degree)
 
     history = [_snapshot(state, keys, F.col("start"))] if keep_history else []
     term = _residual_term(residual)
 
     if not keys:
-        return _single(state, cold, hot, has_hot, damping, threshold, limit, rounds, term, history, hot_degree)
+        return _single(stash, state, cold, hot, has_hot, damping, threshold, limit, rounds, term, history, hot_degree)
 
     traces: list[DataFrame] = []
     j = 0
-    while True:
-        active = state.where(F.col("stopped").isNull()).limit(1).count()
-        if active == 0:
-            break
+    active = True
+    while active:
         j += 1
-        nxt = _round(state, cold, hot, has_hot, keys, damping, hot_degree).checkpoint()
+        nxt = stash.save(_round(state, cold, hot, has_hot, keys, damping, hot_degree), f"state{j}", [*keys, "page"])
         iteration = F.col("start") + F.lit(j)
         res = (
             nxt.where(F.col("stopped").isNull())
@@ -217,19 +217,24 @@ def pagerank(
         finished = F.lit(rounds is not None and j >= rounds)
         if limit is not None:
             finished = finished | (F.col("residual") < F.lit(threshold)) | (F.col("iteration") >= F.lit(limit))
-        res = res.withColumn("converged", F.col("residual") < F.lit(threshold)).withColumn("finished", finished).checkpoint()
+        res = stash.save(
+            res.withColumn("converged", F.col("residual") < F.lit(threshold)).withColumn("finished", finished),
+            f"residual{j}",
+            keys,
+        )
         traces.append(res.drop("finished"))
         done = res.where("finished").select(*keys, F.col("iteration").alias("stop_now"))
         n_done = done.count()
+        active = res.count() > n_done
         if n_done:
             side = F.broadcast(done) if n_done <= BROADCAST_ROWS else done
             nxt = (
                 nxt.join(side, keys, "left")
                 .withColumn("stopped", F.coalesce(F.col("stopped"), F.col("stop_now")))
                 .drop("stop_now")
-                .repartition(n, *keys, "page")
-                .checkpoint()
             )
+        if j > 1 and not keep_history:
+            stash.discard(f"state{j - 1}")
         state = nxt.drop("prev_rank")
         if keep_history:
             cur = F.col("start") + F.lit(j)
@@ -260,25 +265,28 @@ def _empty_trace(spark, keys, graph):
     return spark.createDataFrame([], schema)
 
 
-def _single(state, cold, hot, has_hot, damping, threshold, limit, rounds, term, history, hot_degree) -> RankResult:
+def _single(stash, state, cold, hot, has_hot, damping, threshold, limit, rounds, term, history, hot_degree) -> RankResult:
     spark = state.sparkSession
     trace_rows: list[tuple[int, float, bool]] = []
     converged = False
     k = 0
-    if not state.isEmpty():
-        while True:
-            k += 1
-            nxt = _round(state, cold, hot, has_hot, [], damping, hot_degree).checkpoint()
-            value = nxt.agg(F.coalesce(F.sum(term), F.lit(0.0))).first()[0]
-            converged = value < threshold
-            trace_rows.append((k, float(value), bool(converged)))
-            state = nxt.drop("prev_rank")
-            if history:
-                history.append(_snapshot(state, [], F.lit(k)))
-            if rounds is not None and k >= rounds:
-                break
-            if rounds is None and (converged or k >= limit):
-                break
+    while True:
+        k += 1
+        change = Observation(f"residual{k}_{stash.tag}")
+        nxt = _round(state, cold, hot, has_hot, [], damping, hot_degree)
+        nxt = nxt.observe(change, F.coalesce(F.sum(term), F.lit(0.0)).alias("residual")).drop("prev_rank")
+        state = stash.save(nxt, f"state{k}", ["page"])
+        value = float(change.get["residual"])
+        converged = value < threshold
+        trace_rows.append((k, value, bool(converged)))
+        if history:
+            history.append(_snapshot(state, [], F.lit(k)))
+        elif k > 1:
+            stash.discard(f"state{k - 1}")
+        if rounds is not None and k >= rounds:
+            break
+        if rounds is None and (converged or k >= limit):
+            break
     ranks = state.select("page", "out_degree", "rank", F.lit(k).cast("int").alias("iterations"))
     trace = spark.createDataFrame(trace_rows, "iteration int, residual double, converged boolean")
     hist = reduce(DataFrame.unionByName, history) if history else None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +37,42 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to co-partition loop state."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+class TableStash:
+    """Bucketed Parquet tables written under the checkpoint folder.
+
+    Iterative jobs store each round here instead of in checkpointed RDDs:
+    a table bucketed on the join key keeps its hash partitioning when read
+    back (a checkpointed DataFrame does not under adaptive execution), so a
+    round joins the rank state to the edges, and the summed contributions to
+    the state, without an exchange.  The files live in the shared checkpoint
+    folder and survive the loss of any executor.  Table names are unique per
+    stash; :meth:`discard` removes a table this stash wrote, files included.
+    """
+
+    def __init__(self, spark: SparkSession, buckets: int | None = None):
+        self.spark = spark
+        self.buckets = buckets or shuffle_partitions(spark)
+        self.tag = uuid.uuid4().hex[:12]
+        self.root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/linkrank-{self.tag}"
+        self._paths: dict[str, str] = {}
+
+    def save(self, df, name: str, by: list[str]):
+        """Write ``df`` bucketed by ``by`` and return it read back as a table."""
+        table = f"linkrank_{self.tag}_{name}"
+        path = f"{self.root}/{name}"
+        df.write.bucketBy(self.buckets, *by).mode("errorifexists").option("path", path).saveAsTable(table)
+        self._paths[table] = path
+        return self.spark.table(table)
+
+    def discard(self, name: str) -> None:
+        """Drop a table written by this stash and delete its files."""
+        table = f"linkrank_{self.tag}_{name}"
+        path = self._paths.pop(table, None)
+        if path is None:
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
