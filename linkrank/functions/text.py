@@ -64,10 +64,17 @@ def plain_decimal(x: Column) -> Column:
 
 
 def truncated_fixed(x: Column, decimals: int = 8, printed: int = 10) -> Column:
-    """Cut ``x`` toward zero to ``decimals`` places and print ``printed`` places."""
-    scale = float(10**decimals)
-    cut = F.when(x >= 0, F.floor(x * scale)).otherwise(F.ceil(x * scale)) / scale
-    return F.format_string(f"%.{printed}f", cut)
+    """Cut ``x`` toward zero to ``decimals`` places and print ``printed`` places.
+
+    The cut works on the shortest decimal form of the double (kept exactly by
+    a decimal cast), so 0.575 prints as 0.5750000000, not 0.5749999900.
+    """
+    # precisions kept small enough that Spark's decimal arithmetic stays exact
+    exact = x.cast("decimal(30,16)")
+    shifted = exact * F.lit(10**decimals).cast("decimal(9,0)")
+    cut = F.when(exact >= 0, F.floor(shifted)).otherwise(F.ceil(shifted)).cast("decimal(28,0)")
+    unit = F.lit(10.0**-decimals).cast(f"decimal({decimals + 1},{decimals})")
+    return (cut * unit).cast(f"decimal(38,{printed})").cast("string")
 
 
 def state_line(page: Column, rank: Column, out_degree: Column, neighbors: Column) -> Column:

@@ -216,14 +216,14 @@ SORTED_RANKS = (
 TOP_TEN_PAGES = (
     RANKING_RUN
     + """SELECT CAST(row_number() OVER (ORDER BY rank DESC, page) AS INTEGER) AS position, page, rank,
-  printf('%.10f', floor(rank * 1e8) / 1e8) AS rank_text
+  CAST(CAST(trunc(CAST(rank AS DECIMAL(30,16)) * 100000000) / 100000000 AS DECIMAL(38,10)) AS VARCHAR) AS rank_text
 FROM final ORDER BY rank DESC, page LIMIT 10"""
 )
 
 TOP_TEN_TEXT = (
     RANKING_RUN
     + """SELECT CAST(row_number() OVER (ORDER BY rank DESC, page) AS INTEGER) AS position,
-  page || chr(9) || printf('%.10f', floor(rank * 1e8) / 1e8) AS line
+  page || chr(9) || CAST(CAST(trunc(CAST(rank AS DECIMAL(30,16)) * 100000000) / 100000000 AS DECIMAL(38,10)) AS VARCHAR) AS line
 FROM final ORDER BY rank DESC, page LIMIT 10"""
 )
 
