@@ -29,7 +29,10 @@ from linkrank.functions.events import LATE_AFTER_SECONDS, is_valid, lateness_sec
 from linkrank.operators.events import EVENT_COLUMNS, apply_decisions
 from linkrank.session import ensure_checkpoint_dir
 
-LATE = F.lit(float(LATE_AFTER_SECONDS))
+
+
+def _late() -> F.Column:
+    return F.lit(float(LATE_AFTER_SECONDS))
 
 
 def event_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -97,7 +100,7 @@ def start_late_events(events: DataFrame, out: str, checkpoint: str, trigger: dic
     """Valid events that arrived more than six hours after they were seen, once each."""
     late = lateness_seconds()
     routed = (
-        events.where(is_valid() & (late > LATE))
+        events.where(is_valid() & (late > _late()))
         .dropDuplicates(["event_id"])
         .select("event_id", "src_page", "dst_page", "action", late.alias("lateness_seconds"))
     )
@@ -114,7 +117,7 @@ def start_hourly_counts(events: DataFrame, out: str, checkpoint: str, trigger: d
     are dropped with the event's watermark-bounded dedupe state).
     """
     accepted = (
-        events.where(is_valid() & (lateness_seconds() <= LATE))
+        events.where(is_valid() & (lateness_seconds() <= _late()))
         .withWatermark("event_time", f"{LATE_AFTER_SECONDS} seconds")
         .dropDuplicates(["event_id", "event_time"])
     )
