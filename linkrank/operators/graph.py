@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import MIN_PAGE_ID_LENGTH, first_token, tail, tokens
 from linkrank.operators.pagerank import RankGraph
+from linkrank.session import TableStash
 
 
 class UndeclaredTargetsError(ValueError):
@@ -103,14 +104,22 @@ class CrawlGraph:
         return RankGraph(self.pages.select("page", "out_degree"), edges)
 
 
-def build_graph(lines: DataFrame, *, min_length: int = MIN_PAGE_ID_LENGTH, undeclared: str = "add") -> CrawlGraph:
+def build_graph(
+    lines: DataFrame, *, min_length: int = MIN_PAGE_ID_LENGTH, undeclared: str = "add", materialize: bool = False
+) -> CrawlGraph:
     """Parse, clean and close crawl lines into the ranking graph.
 
     ``undeclared="add"`` makes every target without a kept line a page with no
     out-links; ``"error"`` raises :class:`UndeclaredTargetsError` naming them;
     ``"keep"`` leaves them out of ``pages`` (for reporting only).
+
+    ``materialize=True`` writes the kept lines once as a table bucketed by page
+    under the checkpoint folder, so jobs that read the graph several times (the
+    ranking run reads pages and links separately) parse the crawl only once.
     """
     kept = kept_lines(parse_lines(lines), min_length)
+    if materialize:
+        kept = TableStash(lines.sparkSession).save(kept, "kept", ["page"])
     declared = kept.select(
         "page", F.size("neighbors").cast("long").alias("out_degree"), F.lit(True).alias("declared"), "neighbors"
     )

@@ -101,7 +101,10 @@ def _residual_term(kind: str):
     raise ValueError(f"unknown residual kind {kind!r}")
 
 
-def _split_edges(stash: TableStash, state: DataFrame, edges: DataFrame, keys: list[str], hot_degree: int):
+def _split_edges(stash: TableStash, state: DataFrame, edges: DataFrame, keys: list[str], hot_degree: int,
+                 max_degree: int):
+    if max_degree < hot_degree:
+        return stash.save(edges, "cold", [*keys, "src"]), None, False
     degrees = state.select(*keys, F.col("page").alias("src"), "out_degree")
     with_degree = edges.join(degrees, [*keys, "src"])
     cold = stash.save(
@@ -111,9 +114,8 @@ def _split_edges(stash: TableStash, state: DataFrame, edges: DataFrame, keys: li
     hot_rows = with_degree.where(F.col("out_degree") >= hot_degree).select(
         *keys, "src", "dst", "links", F.pmod(F.hash("dst"), buckets).cast("int").alias("salt")
     )
-    counter = Observation(f"hot_edges_{stash.tag}")
-    hot = stash.save(hot_rows.observe(counter, F.count(F.lit(1)).alias("n")), "hot", [*keys, "src", "salt"])
-    return cold, hot, counter.get["n"] > 0
+    hot = stash.save(hot_rows, "hot", [*keys, "src", "salt"])
+    return cold, hot, True
 
 
 def _round(state: DataFrame, cold: DataFrame, hot: DataFrame, has_hot: bool, keys: list[str],
@@ -186,14 +188,18 @@ def pagerank(
     done_at_start = F.col("start") >= F.lit(max_iterations) if limit is not None else F.lit(False)
     state = state.withColumn("stopped", F.when(done_at_start, F.col("start")).cast("int"))
     sizes = Observation(f"pages_{stash.tag}")
-    state = stash.save(state.observe(sizes, F.count(F.lit(1)).alias("n")), "state0", [*keys, "page"])
+    state = stash.save(
+        state.observe(sizes, F.count(F.lit(1)).alias("n"), F.max("out_degree").alias("max_degree")),
+        "state0",
+        [*keys, "page"],
+    )
     if sizes.get["n"] == 0:
         empty = state.select(*keys, "page", "out_degree", "rank", F.col("start").alias("iterations"))
         hist = _snapshot(state, keys, F.col("start")) if keep_history else None
         return RankResult(empty, _empty_trace(spark, keys, graph), hist, 0 if not keys else None, False if not keys else None)
 
     edges = graph.edges.select(*keys, "src", "dst", F.col("links").cast("long").alias("links"))
-    cold, hot, has_hot = _split_edges(stash, state, edges, keys, hot_degree)
+    cold, hot, has_hot = _split_edges(stash, state, edges, keys, hot_degree, sizes.get["max_degree"] or 0)
 
     history = [_snapshot(state, keys, F.col("start"))] if keep_history else []
     term = _residual_term(residual)

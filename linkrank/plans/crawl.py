@@ -36,13 +36,14 @@ def hub_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/hub_pages.parquet")
 
 
-def crawl_graph(spark: SparkSession, data_dir: str, undeclared: str = "add") -> G.CrawlGraph:
-    return G.build_graph(crawl_lines(spark, data_dir), undeclared=undeclared)
+def crawl_graph(spark: SparkSession, data_dir: str, undeclared: str = "add", materialize: bool = False) -> G.CrawlGraph:
+    return G.build_graph(crawl_lines(spark, data_dir), undeclared=undeclared, materialize=materialize)
 
 
 def ranking_run(spark: SparkSession, data_dir: str, keep_history: bool = False, **options) -> RankResult:
-    """The whole ranking run of the crawl graph."""
-    return pagerank(crawl_graph(spark, data_dir).rank_graph(), keep_history=keep_history, **options)
+    """The whole ranking run of the crawl graph (kept lines written once, then ranked)."""
+    graph = crawl_graph(spark, data_dir, materialize=True)
+    return pagerank(graph.rank_graph(), keep_history=keep_history, **options)
 
 
 # ---------------------------------------------------------------- parsing
@@ -154,7 +155,7 @@ def two_hop_from_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_in_degree_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heavy_in_degree(crawl_graph(spark, data_dir).links, share=0.01)
+    return heavy_in_degree(crawl_graph(spark, data_dir, materialize=True).links, share=0.01)
 
 
 # ---------------------------------------------------------------- ranking
@@ -238,7 +239,7 @@ def pagerank_tight_threshold(spark: SparkSession, data_dir: str, threshold: floa
 
 
 def personalized_pagerank_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hub_restart_ranks(crawl_graph(spark, data_dir), hub_table(spark, data_dir))
+    return hub_restart_ranks(crawl_graph(spark, data_dir, materialize=True), hub_table(spark, data_dir))
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,6 +247,6 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pagerank_walks(spark: SparkSession, data_dir: str, walks_per_page: int = 8, seed: int = 7) -> DataFrame:
-    g = crawl_graph(spark, data_dir)
+    g = crawl_graph(spark, data_dir, materialize=True)
     return walk_ranks(g.pages.select("page", "out_degree"), g.links, walks_per_page=walks_per_page, seed=seed)
 

@@ -22,7 +22,7 @@ def link_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_current(spark: SparkSession, data_dir: str, **options) -> RankResult:
-    graph = crawl_graph(spark, data_dir)
+    graph = crawl_graph(spark, data_dir, materialize=True)
     links = E.current_links(graph, link_events(spark, data_dir))
     return pagerank(E.current_graph(graph, links), **options)
 

@@ -58,6 +58,6 @@ def stream_upsert_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_pagerank_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = J.job_folder(spark, "ranks")
-    ranker = IncrementalRanker(spark, crawl_graph(spark, data_dir), folder)
+    ranker = IncrementalRanker(spark, crawl_graph(spark, data_dir, materialize=True), folder)
     J.run_to_end(ranker.start(_stream(spark, data_dir)))
     return ranker.current_ranks()
