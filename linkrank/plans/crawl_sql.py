@@ -29,28 +29,33 @@ pages AS (
 """
 
 # Every round of the run, its residual and the stopping round.
-RANKING_RUN = (
-    "WITH RECURSIVE "
-    + RANKING_GRAPH
-    + f""",
-edges AS (SELECT src, dst, count(*) AS links FROM occ GROUP BY ALL),
+def ranking_run(cap: int = ROUND_CAP, threshold: float = 1.0, links: str = "edges") -> str:
+    """History, trace, stopping round and final ranks, unrolled to ``cap`` rounds.
+
+    ``links`` names a relation ``(src, dst, links)``; pages' out-degrees are
+    taken from the ``pages`` relation.
+    """
+    edges = "" if links != "edges" else ",\nedges AS (SELECT src, dst, count(*) AS links FROM occ GROUP BY ALL)"
+    return f"""{edges},
 moves AS (
-  SELECT e.src, e.dst, CAST(e.links AS DOUBLE) / p.out_degree AS w FROM edges e JOIN pages p ON p.page = e.src
+  SELECT e.src, e.dst, CAST(e.links AS DOUBLE) / p.out_degree AS w FROM {links} e JOIN pages p ON p.page = e.src
   UNION ALL SELECT page, page, NULL FROM pages),
 history(iteration, page, rank) AS (
   SELECT 0, page, CAST(1.0 AS DOUBLE) FROM pages
   UNION ALL
   SELECT h.iteration + 1, m.dst, 0.15 + 0.85 * coalesce(sum(h.rank * m.w), 0)
   FROM history h JOIN moves m ON m.src = h.page
-  WHERE h.iteration < {ROUND_CAP} GROUP BY h.iteration, m.dst),
+  WHERE h.iteration < {cap} GROUP BY h.iteration, m.dst),
 trace AS (
   SELECT c.iteration, sum((c.rank - p.rank) * (c.rank - p.rank)) AS residual
   FROM history c JOIN history p ON c.page = p.page AND c.iteration = p.iteration + 1
   GROUP BY c.iteration),
-stop AS (SELECT coalesce(min(iteration), {ROUND_CAP}) AS k FROM trace WHERE residual < 1.0),
+stop AS (SELECT coalesce(min(iteration), {cap}) AS k FROM trace WHERE residual < {threshold!r}),
 final AS (SELECT page, rank FROM history WHERE iteration = (SELECT k FROM stop))
 """
-)
+
+
+RANKING_RUN = "WITH RECURSIVE " + RANKING_GRAPH + ranking_run()
 
 PARSE_CRAWL_LINES = "WITH " + RANKING_GRAPH + "SELECT file_name, byte_offset, page, neighbors FROM parsed"
 
@@ -243,3 +248,19 @@ FROM final f JOIN pages p USING (page)"""
 )
 
 PAGERANK_FIXED_ROUNDS = RANKING_RUN + "SELECT page, rank FROM history WHERE iteration = 10"
+
+RANK_CRAWL_STRICT = (
+    RANKING_RUN
+    + """, und AS (SELECT DISTINCT dst AS page FROM occ WHERE dst NOT IN (SELECT page FROM kept))
+SELECT page, CAST(NULL AS DOUBLE) AS rank, CAST(NULL AS BIGINT) AS out_degree, 0 AS iterations FROM und
+UNION ALL
+SELECT f.page, f.rank, p.out_degree, CAST((SELECT k FROM stop) AS INTEGER)
+FROM final f JOIN pages p USING (page) WHERE NOT EXISTS (SELECT 1 FROM und)"""
+)
+
+PAGERANK_TIGHT_THRESHOLD = (
+    "WITH RECURSIVE "
+    + RANKING_GRAPH
+    + ranking_run(cap=200, threshold=1e-12)
+    + "SELECT page, rank, CAST((SELECT k FROM stop) AS INTEGER) AS iterations FROM final"
+)

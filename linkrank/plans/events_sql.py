@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the link-event jobs, used by the tests."""
 
-from linkrank.plans.crawl_sql import RANKING_GRAPH
+from linkrank.plans.crawl_sql import RANKING_GRAPH, ranking_run
 
 EVENTS = """
 events AS (SELECT DISTINCT ON (event_id) * FROM link_events),
@@ -100,3 +100,24 @@ SELECT date_trunc('hour', timezone('UTC', event_time)) AS window_start,
   CAST(count(*) FILTER (WHERE action = 'drop') AS BIGINT) AS drops
 FROM accepted GROUP BY ALL"""
 )
+
+RANK_CURRENT_GRAPH = (
+    "WITH RECURSIVE "
+    + RANKING_GRAPH.replace("pages AS (", "graph_pages AS (")
+    + ", "
+    + EVENTS
+    + """, base AS (SELECT src, dst, count(*) AS links FROM occ GROUP BY ALL),
+decided AS (SELECT src_page AS src, dst_page AS dst, arg_max(action, (event_time, event_id)) AS action
+            FROM valid GROUP BY ALL),
+applied AS (
+  SELECT coalesce(b.src, d.src) AS src, coalesce(b.dst, d.dst) AS dst, coalesce(b.links, 1) AS links
+  FROM base b FULL JOIN decided d ON b.src = d.src AND b.dst = d.dst
+  WHERE d.action IS NULL OR d.action = 'add'),
+pages AS (
+  SELECT q.page, CAST(coalesce(sum(a.links), 0) AS BIGINT) AS out_degree FROM (
+    SELECT page FROM graph_pages UNION SELECT src FROM applied UNION SELECT dst FROM applied) q
+  LEFT JOIN applied a ON a.src = q.page GROUP BY q.page)"""
+    + ranking_run(links="applied")
+    + """SELECT f.page, f.rank, p.out_degree, CAST((SELECT k FROM stop) AS INTEGER) AS iterations
+FROM final f JOIN pages p USING (page)"""
+)

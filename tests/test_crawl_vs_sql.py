@@ -44,6 +44,8 @@ CASES = [
     ("top_ranked_per_file", Q.TOP_RANKED_PER_FILE, ["file_name", "position"]),
     ("rank_and_degrees", Q.RANK_AND_DEGREES, ["page"]),
     ("pagerank_fixed_rounds", Q.PAGERANK_FIXED_ROUNDS, ["page"]),
+    ("rank_crawl_strict", Q.RANK_CRAWL_STRICT, ["page"]),
+    ("pagerank_tight_threshold", Q.PAGERANK_TIGHT_THRESHOLD, ["page"]),
 ]
 
 TABLES = ["crawl_lines", "hub_pages"]

@@ -33,6 +33,7 @@ EVENTS = [
     ("crawler_delivery_stats", EQ.CRAWLER_DELIVERY_STATS, ["crawler"]),
     ("new_pages_from_events", EQ.NEW_PAGES_FROM_EVENTS, ["page"]),
     ("hot_targets_by_day", EQ.HOT_TARGETS_BY_DAY, ["day", "position"]),
+    ("rank_current_graph", EQ.RANK_CURRENT_GRAPH, ["page"]),
 ]
 
 TABLES = ["crawl_lines", "link_events", "saved_rounds", "hub_pages"]
