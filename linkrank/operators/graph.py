@@ -39,6 +39,11 @@ class UndeclaredTargetsError(ValueError):
         super().__init__(f"{total} link target(s) have no line of their own: {shown}{more}")
 
 
+def drop_blank_lines(lines: DataFrame) -> DataFrame:
+    """Lines holding at least one token."""
+    return lines.where(first_token(F.col("line")) != "")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per non-blank line: ``file_name, byte_offset, page, neighbors``."""
     return (

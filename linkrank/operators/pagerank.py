@@ -297,3 +297,8 @@ def _single(stash, state, cold, hot, has_hot, damping, threshold, limit, rounds,
     trace = spark.createDataFrame(trace_rows, "iteration int, residual double, converged boolean")
     hist = reduce(DataFrame.unionByName, history) if history else None
     return RankResult(ranks, trace, hist, k, converged if rounds is None else None)
+
+
+def pagerank_step(graph: RankGraph, **options) -> RankResult:
+    """Exactly one synchronous round from the graph's start ranks."""
+    return pagerank(graph, rounds=1, **options)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import plain_decimal, state_line, truncated_fixed
+from linkrank.functions.text import pair_line, plain_decimal, state_line, truncated_fixed
 
 
 def write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -60,3 +60,23 @@ def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> N
     """Write a one-row ``report`` column as a single text file (its own newlines kept)."""
     text = report.select(F.regexp_replace("report", r"\n$", "").alias("line"))
     text.coalesce(1).write.mode(mode).text(path)
+
+
+def write_rank_state(state: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``page, rank, out_degree, neighbors`` as rank-state text."""
+    write_lines(rank_state_lines(state), path, mode)
+
+
+def write_rank_pairs(pairs: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``page, rank, prev_rank`` as rank-pair text."""
+    write_lines(pairs.select(pair_line(F.col("page"), F.col("rank"), F.col("prev_rank")).alias("line")), path, mode)
+
+
+def write_top_ranks(top: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``position, page, rank`` rows as one ordered text file, best first."""
+    write_ordered_lines(top_rank_lines(top), "position", path, mode)
+
+
+def write_metric(df: DataFrame, label: str, column: str, path: str, mode: str = "errorifexists") -> None:
+    """Write ``label TAB value`` lines (a residual, a line count) as one text file."""
+    metric_line(df, label, column).coalesce(1).write.mode(mode).text(path)

@@ -14,8 +14,8 @@ from linkrank.operators.ordering import rank_order, top_k, with_positions
 from linkrank.operators.pagerank import RankGraph, pagerank
 from linkrank.plans.run import OverlappingPathsError, run_ranking
 from linkrank.sources.crawl import read_crawl_text
-from linkrank.sources.rank_state import parse_state
-from linkrank.sources.sinks import rank_state_lines
+from linkrank.sources.rank_state import parse_pairs, parse_state
+from linkrank.sources.sinks import rank_state_lines, write_metric, write_rank_pairs
 
 TINY = ["aaa bbb ccc", "bbb ccc", "ccc aaa ddd", "ddd", "eee ccc"]
 
@@ -198,3 +198,18 @@ def test_run_writes_rounds_reports_and_refuses_overlaps(spark, scratch):
         run_ranking(spark, lines, work, os.path.join(work, "summary"), top)
     with pytest.raises(OverlappingPathsError):
         run_ranking(spark, lines, work, summary, top, inputs=[os.path.join(work, "in.txt")])
+
+
+def test_pair_text_and_metric_round_trip(spark, scratch):
+    pairs = spark.createDataFrame(
+        [("aaa", 0.575, 1.0), ("bbb", 2.0967741935483872, 1e-4), ("ccc", 12345678.9, 0.15)],
+        "page string, rank double, prev_rank double",
+    )
+    write_rank_pairs(pairs, os.path.join(scratch, "pairs"))
+    text = spark.read.text(os.path.join(scratch, "pairs")).withColumnRenamed("value", "line")
+    assert sorted(r.line for r in text.collect())[0] == "aaa\t0.575 1.0 "
+    back = sorted(tuple(r) for r in parse_pairs(text).collect())
+    assert back == sorted(tuple(r) for r in pairs.collect())
+    counts = G.count_lines(lines_df(spark, TINY + [""]))
+    write_metric(counts, "NumOfNodes", "num_lines", os.path.join(scratch, "count"))
+    assert spark.read.text(os.path.join(scratch, "count")).first().value == "NumOfNodes\t6"
