@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.operators.joins import bounded_broadcast
 from linkrank.operators.pagerank import DAMPING, base_for
-from linkrank.session import ensure_checkpoint_dir, shuffle_partitions
+from linkrank.session import TableStash
 
 
 def heavy_in_degree(links: DataFrame, share: float = 0.01, slack: float = 0.9) -> DataFrame:
@@ -62,44 +62,43 @@ def walk_ranks(
     ``est_rank = (1-d) * visits / walks_per_page``.
 
     Walkers carry the out-degree of the page they stand on, so each step is
-    one equi-join on ``(src, slot)`` against the link table, which is
-    partitioned on both columns and therefore spreads hub pages evenly.
+    one equi-join on ``(src, slot)`` against the link table, written once as a
+    table bucketed on both columns: only the walkers shuffle, and walkers
+    piling up on a hub spread over its link slots.  Each step is one job that
+    writes the walkers' new positions; visits are counted once at the end.
     """
-    spark = pages.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = shuffle_partitions(spark)
+    stash = TableStash(pages.sparkSession)
     degree = pages.select(F.col("page").alias("dst"), F.col("out_degree").alias("dst_degree"))
-    steps = (
-        links.join(degree, "dst")
-        .select("src", "slot", "dst", "dst_degree")
-        .repartition(n, "src", "slot")
-        .checkpoint()
-    )
+    steps = stash.save(links.join(degree, "dst").select("src", "slot", "dst", "dst_degree"), "steps", ["src", "slot"])
     walkers = pages.select(
         F.col("page").alias("start"),
         F.explode(F.sequence(F.lit(1), F.lit(walks_per_page))).alias("walk"),
         "page",
         "out_degree",
     ).withColumn("step", F.lit(0))
-    walkers = walkers.checkpoint()
-    visit_parts = []
+    positions = [stash.save(walkers, "walk0", ["page"])]
     step = 0
     while True:
-        visit_parts.append(walkers.groupBy("page").agg(F.count(F.lit(1)).alias("visits")).checkpoint())
+        walkers = positions[-1]
         go_on = _uniform(seed, F.col("start"), F.col("walk"), F.col("step"), F.lit(0)) < F.lit(damping)
-        pick = (F.floor(_uniform(seed, F.col("start"), F.col("walk"), F.col("step"), F.lit(1)) * F.col("out_degree")) + 1)
+        pick = F.floor(_uniform(seed, F.col("start"), F.col("walk"), F.col("step"), F.lit(1)) * F.col("out_degree")) + 1
         moving = walkers.where((F.col("out_degree") > 0) & go_on).select(
             "start", "walk", "step", F.col("page").alias("src"), pick.cast("int").alias("slot")
         )
         step += 1
-        walkers = (
-            moving.join(steps, ["src", "slot"])
-            .select("start", "walk", F.lit(step).alias("step"), F.col("dst").alias("page"), F.col("dst_degree").alias("out_degree"))
-            .checkpoint()
+        moved = moving.join(steps, ["src", "slot"]).select(
+            "start", "walk", F.lit(step).alias("step"), F.col("dst").alias("page"), F.col("dst_degree").alias("out_degree")
         )
-        if walkers.isEmpty():
+        alive = Observation(f"walkers_{stash.tag}_{step}")
+        saved = stash.save(moved.observe(alive, F.count(F.lit(1)).alias("n")), f"walk{step}", ["page"])
+        if alive.get["n"] == 0:
             break
-    visits = reduce(DataFrame.unionByName, visit_parts).groupBy("page").agg(F.sum("visits").alias("visits"))
+        positions.append(saved)
+    visits = (
+        reduce(DataFrame.unionByName, [p.select("page") for p in positions])
+        .groupBy("page")
+        .agg(F.count(F.lit(1)).alias("visits"))
+    )
     scale = base_for(damping) / walks_per_page
     return pages.select("page").join(visits, "page", "left").select(
         "page",

@@ -15,6 +15,7 @@ from linkrank.operators.approx import approx_distinct
 from linkrank.operators.ordering import top_k
 from linkrank.operators.pagerank import RankResult, pagerank
 from linkrank.plans.crawl import crawl_graph, rank_crawl
+from linkrank.session import TableStash
 
 
 def link_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,9 @@ def link_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_current(spark: SparkSession, data_dir: str, **options) -> RankResult:
     graph = crawl_graph(spark, data_dir, materialize=True)
-    links = E.current_links(graph, link_events(spark, data_dir))
+    merged = E.current_links(graph, link_events(spark, data_dir))
+    # written once: the page set, the degrees and the edges all read the merged links
+    links = TableStash(spark).save(merged, "current_links", ["src"])
     return pagerank(E.current_graph(graph, links), **options)
 
 
