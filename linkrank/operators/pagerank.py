@@ -105,13 +105,17 @@ def _split_edges(stash: TableStash, state: DataFrame, edges: DataFrame, keys: li
                  max_degree: int):
     if max_degree < hot_degree:
         return stash.save(edges, "cold", [*keys, "src"]), None, False
-    degrees = state.select(*keys, F.col("page").alias("src"), "out_degree")
-    with_degree = edges.join(degrees, [*keys, "src"])
-    cold = stash.save(
-        with_degree.where(F.col("out_degree") < hot_degree).select(*keys, "src", "dst", "links"), "cold", [*keys, "src"]
+    # hot sources number at most (edges / hot_degree): a bounded table, broadcast
+    # after a count check so that tagging their edges never shuffles the edges
+    hot_sources = state.where(F.col("out_degree") >= hot_degree).select(
+        *keys, F.col("page").alias("src"), F.col("out_degree").alias("hot_degree")
     )
-    buckets = F.ceil(F.col("out_degree") / F.lit(hot_degree))
-    hot_rows = with_degree.where(F.col("out_degree") >= hot_degree).select(
+    n_hot = hot_sources.count()
+    side = F.broadcast(hot_sources) if n_hot <= BROADCAST_ROWS else hot_sources
+    tagged = edges.join(side, [*keys, "src"], "left")
+    cold = stash.save(tagged.where(F.col("hot_degree").isNull()).select(*keys, "src", "dst", "links"), "cold", [*keys, "src"])
+    buckets = F.ceil(F.col("hot_degree") / F.lit(hot_degree))
+    hot_rows = tagged.where(F.col("hot_degree").isNotNull()).select(
         *keys, "src", "dst", "links", F.pmod(F.hash("dst"), buckets).cast("int").alias("salt")
     )
     hot = stash.save(hot_rows, "hot", [*keys, "src", "salt"])
