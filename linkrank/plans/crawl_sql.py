@@ -264,3 +264,16 @@ PAGERANK_TIGHT_THRESHOLD = (
     + ranking_run(cap=200, threshold=1e-12)
     + "SELECT page, rank, CAST((SELECT k FROM stop) AS INTEGER) AS iterations FROM final"
 )
+
+SUMMARY_REPORT_TEXT = (
+    "WITH s AS ("
+    + CRAWL_SUMMARY
+    + """)
+SELECT 'the graph summary: ' || chr(9) || chr(10)
+  || 'total number of nodes: ' || CAST(num_nodes AS VARCHAR) || chr(10)
+  || 'total number of edges: ' || CAST(num_edges AS VARCHAR) || chr(10)
+  || 'max out degree: ' || coalesce(CAST(max_out_degree AS VARCHAR), 'null') || chr(10)
+  || 'min out degree: ' || coalesce(CAST(min_out_degree AS VARCHAR), 'null') || chr(10)
+  || 'average out degree: ' || coalesce(CAST(avg_out_degree AS VARCHAR), 'null') || chr(10) AS report
+FROM s"""
+)

@@ -22,6 +22,7 @@ CASES = [
     ("page_out_degrees", Q.PAGE_OUT_DEGREES, ["page"]),
     ("crawl_edges", Q.CRAWL_EDGES, ["src", "slot"]),
     ("crawl_summary", Q.CRAWL_SUMMARY, None),
+    ("summary_report_text", Q.SUMMARY_REPORT_TEXT, None),
     ("count_crawl_lines", Q.COUNT_CRAWL_LINES, None),
     ("line_count_text", Q.LINE_COUNT_TEXT, None),
     ("in_degrees", Q.IN_DEGREES, ["page"]),

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from linkrank.plans import crawl as CR
 from linkrank.plans import events as EV
 from linkrank.plans import events_sql as EQ
 from linkrank.plans import saved as SV
@@ -59,3 +60,13 @@ def test_link_events(spark, data_root, name, sql, key):
     for folder in _folders(data_root):
         names, rows = duck_rows(sql, folder, TABLES)
         assert_same_rows(getattr(EV, name)(spark, folder), names, rows, key)
+
+
+def test_rank_movers_against_both_runs(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    old = {r.page: r.rank for r in CR.rank_crawl(spark, folder).collect()}
+    new = {r.page: r.rank for r in EV.rank_current_graph(spark, folder).collect()}
+    moved = sorted(((abs(new[p] - old[p]), p) for p in old.keys() & new.keys()), key=lambda t: (-round(t[0], 9), t[1]))
+    got = EV.rank_movers(spark, folder).orderBy("position").collect()
+    assert [r.page for r in got] == [p for _, p in moved[:20]]
+    assert all(r.change == pytest.approx(new[r.page] - old[r.page]) for r in got)
