@@ -29,14 +29,17 @@ TOP_K = 10
 
 
 def crawl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl lines table of a folder."""
     return read_crawl_table(spark, f"{data_dir}/crawl_lines.parquet")
 
 
 def hub_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated hub pages table of a folder."""
     return spark.read.parquet(f"{data_dir}/hub_pages.parquet")
 
 
 def crawl_graph(spark: SparkSession, data_dir: str, undeclared: str = "add", materialize: bool = False) -> G.CrawlGraph:
+    """The ranking graph of a folder's crawl lines."""
     return G.build_graph(crawl_lines(spark, data_dir), undeclared=undeclared, materialize=materialize)
 
 
@@ -82,10 +85,12 @@ def undeclared_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dangling_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages of the ranking graph without out-links; ``declared`` tells whether they have a line."""
     return G.dangling_pages(crawl_graph(spark, data_dir))
 
 
 def page_out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-degree of every page of the ranking graph (repeats and self-links counted)."""
     return crawl_graph(spark, data_dir).pages.select("page", "out_degree")
 
 
@@ -98,63 +103,78 @@ def crawl_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size report of the raw non-blank lines: nodes, edges, max, min and mean out-degree."""
     return G.crawl_summary(crawl_lines(spark, data_dir))
 
 
 def summary_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size report as the labelled text block written to the summary folder."""
     return summary_report(crawl_summary(spark, data_dir))
 
 
 def count_crawl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input line, blank lines included."""
     return G.count_lines(crawl_lines(spark, data_dir))
 
 
 def line_count_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line count as its one-line ``NumOfNodes TAB n`` report."""
     return metric_line(count_crawl_lines(spark, data_dir), "NumOfNodes", "num_lines")
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-links and distinct linking pages of every page of the ranking graph."""
     return G.in_degrees(crawl_graph(spark, data_dir))
 
 
 def out_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pages have each out-degree."""
     return G.degree_histogram(page_out_degrees(spark, data_dir), "out_degree")
 
 
 def in_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pages have each in-degree, zero included."""
     return G.degree_histogram(in_degrees(spark, data_dir), "in_degree")
 
 
 def top_pages_by_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most linked-to pages, ties by page."""
     deg = in_degrees(spark, data_dir)
     return top_k(deg, [F.col("in_degree").desc(), F.col("page").asc()], TOP_K).select("position", "page", "in_degree")
 
 
 def self_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages linking to themselves, with how often and their out-degree."""
     return G.self_links(crawl_graph(spark, data_dir))
 
 
 def repeated_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links listed more than once on the same line, with their count."""
     return G.repeated_links(crawl_graph(spark, data_dir))
 
 
 def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of distinct pages linking to each other, with both counts."""
     return G.reciprocal_links(crawl_graph(spark, data_dir))
 
 
 def unlinked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that no link points to (their rank is the base 0.15 from round 1)."""
     return G.unlinked_pages(crawl_graph(spark, data_dir))
 
 
 def links_to_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per curated hub: links and linking pages pointing at it, and whether it is a graph page."""
     return hub_link_stats(crawl_graph(spark, data_dir), hub_table(spark, data_dir))
 
 
 def two_hop_from_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages within two links of a hub, with the shortest distance and how many hubs reach them."""
     return two_hop_reach(crawl_graph(spark, data_dir), hub_table(spark, data_dir))
 
 
 def approx_in_degree_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages receiving at least 1% of all links, with their link counts."""
     return heavy_in_degree(crawl_graph(spark, data_dir, materialize=True).links, share=0.01)
 
 
@@ -180,10 +200,12 @@ def rank_crawl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual of every round of the ranking run and whether it met the stop test."""
     return ranking_run(spark, data_dir).trace
 
 
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's rank in every round from 0 to the stopping round."""
     return ranking_run(spark, data_dir, keep_history=True).history.select("iteration", "page", "rank")
 
 
@@ -198,6 +220,7 @@ def rank_mass_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_ten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best pages with their ranks and 8-decimal rank text."""
     top = top_k(rank_crawl(spark, data_dir), rank_order(), TOP_K)
     return top_rank_lines(top).join(top, "position").select(
         "position", "page", "rank", F.regexp_extract("line", r"\t(.*)$", 1).alias("rank_text")
@@ -205,16 +228,19 @@ def top_ten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_ten_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-ten report lines ``page TAB rank``, best first."""
     return top_rank_lines(top_k(rank_crawl(spark, data_dir), rank_order(), TOP_K))
 
 
 def sorted_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages with their 1-based place in falling rank order."""
     return with_positions(rank_crawl(spark, data_dir).select("page", "rank"), rank_order()).select(
         "position", "page", "rank"
     )
 
 
 def top_ranked_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best pages whose kept line lies in each crawl file."""
     g = crawl_graph(spark, data_dir)
     ranks = ranking_run(spark, data_dir).ranks.select("page", "rank")
     placed = g.kept.select("page", "file_name").join(ranks, "page")
@@ -224,6 +250,7 @@ def top_ranked_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_and_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final rank beside in- and out-degree for every page."""
     ranks = rank_crawl(spark, data_dir).select("page", "rank", "out_degree")
     return ranks.join(in_degrees(spark, data_dir).select("page", "in_degree"), "page").select(
         "page", "rank", "in_degree", "out_degree"
@@ -231,22 +258,27 @@ def rank_and_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagerank_fixed_rounds(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+    """Ranks after exactly ``rounds`` rounds, whatever the residual."""
     return ranking_run(spark, data_dir, rounds=rounds).ranks.select("page", "rank")
 
 
 def pagerank_tight_threshold(spark: SparkSession, data_dir: str, threshold: float = 1e-12) -> DataFrame:
+    """Ranks run close to the fixed point (residual below ``threshold``)."""
     return ranking_run(spark, data_dir, threshold=threshold).ranks.select("page", "rank", "iterations")
 
 
 def personalized_pagerank_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks of a surfer that restarts only at hubs, in proportion to hub weight."""
     return hub_restart_ranks(crawl_graph(spark, data_dir, materialize=True), hub_table(spark, data_dir))
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th, 99th and 99.9th percentiles of the final ranks."""
     return rank_quantiles(rank_crawl(spark, data_dir), [0.5, 0.9, 0.99, 0.999])
 
 
 def approx_pagerank_walks(spark: SparkSession, data_dir: str, walks_per_page: int = 8, seed: int = 7) -> DataFrame:
+    """Ranks estimated from random walks started at every page."""
     g = crawl_graph(spark, data_dir, materialize=True)
     return walk_ranks(g.pages.select("page", "out_degree"), g.links, walks_per_page=walks_per_page, seed=seed)
 

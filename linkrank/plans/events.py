@@ -19,10 +19,12 @@ from linkrank.session import TableStash
 
 
 def link_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link observations table of a folder."""
     return spark.read.parquet(f"{data_dir}/link_events.parquet").select(*E.EVENT_COLUMNS)
 
 
 def rank_current(spark: SparkSession, data_dir: str, **options) -> RankResult:
+    """The ranking run over the crawl links merged with every valid observation."""
     graph = crawl_graph(spark, data_dir, materialize=True)
     merged = E.current_links(graph, link_events(spark, data_dir))
     # written once: the page set, the degrees and the edges all read the merged links
@@ -31,38 +33,47 @@ def rank_current(spark: SparkSession, data_dir: str, **options) -> RankResult:
 
 
 def dedupe_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per observation, redelivered copies collapsed."""
     return E.dedupe_events(link_events(spark, data_dir))
 
 
 def link_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations that cannot be applied, with the reason."""
     return E.quarantine_events(link_events(spark, data_dir))
 
 
 def apply_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl links after the latest observation of each link decides whether it exists."""
     return E.current_links(crawl_graph(spark, data_dir), link_events(spark, data_dir))
 
 
 def daily_link_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: links added and removed, pages touched as source and target."""
     return E.daily_churn(link_events(spark, data_dir))
 
 
 def crawler_delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawler: rows, events, redeliveries, invalid and late events, worst lateness."""
     return E.crawler_stats(link_events(spark, data_dir))
 
 
 def new_pages_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages named by observations but absent from the ranking graph."""
     return E.new_pages(link_events(spark, data_dir), crawl_graph(spark, data_dir).pages)
 
 
 def hot_targets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each UTC day's five targets with the most link additions."""
     return E.hot_targets(link_events(spark, data_dir))
 
 
 def rank_current_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final ranks of the up-to-date link graph."""
     return rank_current(spark, data_dir).ranks.select("page", "rank", "out_degree", "iterations")
 
 
 def rank_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The twenty pages whose rank moved most between the crawl and the current graph."""
     old = rank_crawl(spark, data_dir).select("page", F.col("rank").alias("old_rank"))
     new = rank_current_graph(spark, data_dir).select("page", F.col("rank").alias("new_rank"))
     moved = old.join(new, "page").withColumn("change", F.col("new_rank") - F.col("old_rank"))
@@ -71,6 +82,7 @@ def rank_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 
 def approx_distinct_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct targets of valid observations, per crawler and overall."""
     v = E.valid_events(link_events(spark, data_dir))
     per = approx_distinct(v, ["crawler"], "dst_page", "est_targets")
     overall = approx_distinct(v, [], "dst_page", "est_targets").select(F.lit(None).cast("string").alias("crawler"), "est_targets")
@@ -78,6 +90,7 @@ def approx_distinct_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct source pages with observations per UTC day."""
     ev = E.dedupe_events(link_events(spark, data_dir)).withColumn("day", E.utc_day())
     return approx_distinct(ev, ["day"], "src_page", "est_sources")
 

@@ -16,10 +16,12 @@ from linkrank.sources.rank_state import parse_state, read_state_table
 
 
 def saved_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved rank-state lines table of a folder."""
     return read_state_table(spark, f"{data_dir}/saved_rounds.parquet")
 
 
 def saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed saved lines, typed."""
     return parse_state(saved_lines(spark, data_dir))
 
 
@@ -53,27 +55,33 @@ def resume_runs(state: DataFrame, **options) -> RankResult:
 
 
 def read_saved_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed rank-state lines of every run and round as typed rows."""
     return saved_state(spark, data_dir).drop("file_name")
 
 
 def uncommitted_round_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempt files left by stopped runs, and whether their round was committed anyway."""
     lines = saved_lines(spark, data_dir)
     return R.uncommitted_files(lines, parse_state(lines))
 
 
 def validate_saved_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per committed round: page count, repeated pages, wrong degrees, missing targets, page-set change."""
     return R.validate_rounds(saved_state(spark, data_dir))
 
 
 def pair_saved_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's rank in every committed round beside the round before."""
     return R.pair_rounds(saved_state(spark, data_dir))
 
 
 def saved_round_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of squared rank changes between consecutive committed rounds."""
     return R.round_residuals(pair_saved_rounds(spark, data_dir))
 
 
 def rank_pair_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paired ranks rendered as ``page TAB rank prev_rank `` lines."""
     return R.pair_text(pair_saved_rounds(spark, data_dir))
 
 
@@ -89,8 +97,10 @@ def pagerank_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stopped run continued from its last committed round until it converges."""
     return resume_runs(saved_state(spark, data_dir)).ranks.select("run", "page", "rank", "iterations")
 
 
 def rank_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's segment ranked afresh from round 0, to cross-check resumed runs."""
     return pagerank(segment_graph(saved_state(spark, data_dir))).ranks.select("run", "page", "rank", "iterations")
