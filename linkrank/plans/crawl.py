@@ -38,14 +38,18 @@ def hub_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/hub_pages.parquet")
 
 
-def crawl_graph(spark: SparkSession, data_dir: str, undeclared: str = "add", materialize: bool = False) -> G.CrawlGraph:
-    """The ranking graph of a folder's crawl lines."""
+def crawl_graph(spark: SparkSession, data_dir: str, undeclared: str = "add", materialize: bool = True) -> G.CrawlGraph:
+    """The ranking graph of a folder's crawl lines.
+
+    The kept lines are written once (bucketed by page) because every report
+    reads them at least twice: for the page set and again for the links.
+    """
     return G.build_graph(crawl_lines(spark, data_dir), undeclared=undeclared, materialize=materialize)
 
 
 def ranking_run(spark: SparkSession, data_dir: str, keep_history: bool = False, **options) -> RankResult:
     """The whole ranking run of the crawl graph (kept lines written once, then ranked)."""
-    graph = crawl_graph(spark, data_dir, materialize=True)
+    graph = crawl_graph(spark, data_dir)
     return pagerank(graph.rank_graph(), keep_history=keep_history, **options)
 
 
@@ -175,7 +179,7 @@ def two_hop_from_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_in_degree_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages receiving at least 1% of all links, with their link counts."""
-    return heavy_in_degree(crawl_graph(spark, data_dir, materialize=True).links, share=0.01)
+    return heavy_in_degree(crawl_graph(spark, data_dir).links, share=0.01)
 
 
 # ---------------------------------------------------------------- ranking
@@ -269,7 +273,7 @@ def pagerank_tight_threshold(spark: SparkSession, data_dir: str, threshold: floa
 
 def personalized_pagerank_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks of a surfer that restarts only at hubs, in proportion to hub weight."""
-    return hub_restart_ranks(crawl_graph(spark, data_dir, materialize=True), hub_table(spark, data_dir))
+    return hub_restart_ranks(crawl_graph(spark, data_dir), hub_table(spark, data_dir))
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,6 +283,6 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pagerank_walks(spark: SparkSession, data_dir: str, walks_per_page: int = 8, seed: int = 7) -> DataFrame:
     """Ranks estimated from random walks started at every page."""
-    g = crawl_graph(spark, data_dir, materialize=True)
+    g = crawl_graph(spark, data_dir)
     return walk_ranks(g.pages.select("page", "out_degree"), g.links, walks_per_page=walks_per_page, seed=seed)
 
