@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import tie_key
+from linkrank.session import TableStash
 
 _LOCAL_BITS = 33
 
@@ -34,11 +35,10 @@ def top_k(df: DataFrame, order: list[Column], k: int, position: str = "position"
 
 def with_positions(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """Every row with its 1-based place in ``order`` (no gaps, no single-task window)."""
-    spark = df.sparkSession
-    from linkrank.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    ided = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    # written once so that the ids, taken in sort order, are read back unchanged by both uses
+    ided = TableStash(df.sparkSession).save(
+        df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "positions", ["_id"]
+    )
     part = F.shiftright(F.col("_id"), _LOCAL_BITS)
     local = F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = ided.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

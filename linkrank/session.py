@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder.
 
-    Iterative jobs cut their lineage with ``DataFrame.checkpoint()`` so that a
-    lost executor never forces a recomputation from round 0.  On a cluster the
+    Iterative jobs cut their lineage with tables written here (see
+    :class:`TableStash`) and streams keep their progress here, so that a lost
+    executor never forces a recomputation from round 0.  On a cluster the
     folder must be shared storage named by ``spark.checkpoint.dir``; it is read
     from the session and never replaced.  Only a local-mode session without
     the setting (tests, a laptop) gets a fresh private folder.
