@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import rounds as R
 from linkrank.operators.pagerank import RankGraph, RankResult, pagerank
 from linkrank.sources.rank_state import parse_state, read_state_table
+from linkrank.sources.sinks import write_rank_state
 
 
 def saved_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,29 @@ def resume_runs(state: DataFrame, **options) -> RankResult:
     return pagerank(segment_graph(state, _latest(state)), **options)
 
 
+def write_resumed_rounds(lines: DataFrame, out_root: str, mode: str = "errorifexists", **options) -> RankResult:
+    """Resume every run of saved ``lines`` and write its new rounds as rank-state text.
+
+    Round k of run r goes to ``<out_root>/runs/<r>/iteration<k>`` for every k
+    after the run's last committed round; committed rounds and attempt output
+    of the input are neither read back nor touched.  Only run names and round
+    numbers reach the driver; each folder is written by its own Spark job.
+    """
+    state = parse_state(lines)
+    latest = _latest(state)
+    result = resume_runs(state, keep_history=True, **options)
+    links = state.join(latest, ["run", "iteration"], "left_semi").select("run", "page", "neighbors")
+    new = (
+        result.history.join(latest.withColumnRenamed("iteration", "last"), "run")
+        .where(F.col("iteration") > F.col("last"))
+        .join(links, ["run", "page"])
+    )
+    for row in new.select("run", "iteration").distinct().orderBy("run", "iteration").collect():
+        part = new.where((F.col("run") == row.run) & (F.col("iteration") == row.iteration))
+        write_rank_state(part, f"{out_root}/runs/{row.run}/iteration{row.iteration}", mode)
+    return result
+
+
 def read_saved_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Committed rank-state lines of every run and round as typed rows."""
     return saved_state(spark, data_dir).drop("file_name")

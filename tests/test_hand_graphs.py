@@ -213,3 +213,19 @@ def test_pair_text_and_metric_round_trip(spark, scratch):
     counts = G.count_lines(lines_df(spark, TINY + [""]))
     write_metric(counts, "NumOfNodes", "num_lines", os.path.join(scratch, "count"))
     assert spark.read.text(os.path.join(scratch, "count")).first().value == "NumOfNodes\t6"
+
+
+def test_resumed_rounds_written_as_state_text(spark, sf_small, scratch):
+    from linkrank.plans import saved as SV
+    from linkrank.sources.rank_state import read_state_text
+
+    lines = SV.saved_lines(spark, sf_small)
+    result = SV.write_resumed_rounds(lines, scratch)
+    final = {(r.run, r.page): (r.rank, r.iterations) for r in result.ranks.collect()}
+    written = read_state_text(spark, os.path.join(scratch, "runs", "*", "iteration*"))
+    rounds = parse_state(written)
+    last = {(r.run, r.page): r for r in rounds.collect() if r.iteration == final[(r.run, r.page)][1]}
+    assert set(last) == set(final)
+    assert all(last[k].rank == final[k][0] for k in final)
+    committed = {r.iteration for r in SV.read_saved_rounds(spark, sf_small).collect()}
+    assert not committed & {r.iteration for r in rounds.select("iteration").distinct().collect()}
