@@ -108,13 +108,20 @@ def start_late_events(events: DataFrame, out: str, checkpoint: str, trigger: dic
     return writer.trigger(**(trigger or {"availableNow": True})).start(out)
 
 
-def start_hourly_counts(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_hourly_counts(
+    events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, final_only: bool = False
+) -> StreamingQuery:
     """Adds and drops per UTC hour of event time, events up to six hours late accepted.
 
     The watermark trails the newest event time by six hours, so a window's
     state is dropped once no accepted event can reach it; late events are
     filtered by their own lateness, never counted twice (copies of one event
     are dropped with the event's watermark-bounded dedupe state).
+
+    By default every micro-batch logs the windows it changed, so the table read
+    by :func:`read_hourly_counts` also holds windows still open at the end of
+    the input.  ``final_only=True`` appends each window to a Parquet table once,
+    when the watermark has passed its end and it can no longer change.
     """
     accepted = (
         events.where(is_valid() & (lateness_seconds() <= _late()))
@@ -126,6 +133,9 @@ def start_hourly_counts(events: DataFrame, out: str, checkpoint: str, trigger: d
         F.sum(F.when(F.col("action") == "drop", 1).otherwise(0)).cast("long").alias("drops"),
     )
     rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "adds", "drops")
+    if final_only:
+        writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+        return writer.trigger(**(trigger or {"availableNow": True})).start(out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_change(batch, out, batch_id)

@@ -127,6 +127,7 @@ def test_streams_match_batch_across_restart(spark, sf_small, scratch):
         J.run_to_end(J.start_dedupe(stream, f"{out}/dedupe", f"{out}/ck-dedupe"))
         J.run_to_end(J.start_target_counts(stream, f"{out}/targets", f"{out}/ck-targets"))
         J.run_to_end(J.start_hourly_counts(stream, f"{out}/hourly", f"{out}/ck-hourly"))
+        J.run_to_end(J.start_hourly_counts(stream, f"{out}/final", f"{out}/ck-final", final_only=True))
         J.run_to_end(J.start_late_events(stream, f"{out}/late", f"{out}/ck-late"))
         J.run_to_end(J.start_link_upserts(stream, f"{out}/links", f"{out}/ck-links"))
         J.run_to_end(ranker.start(stream))
@@ -151,6 +152,9 @@ def test_streams_match_batch_across_restart(spark, sf_small, scratch):
         F.sum(F.when(F.col("action") == "drop", 1).otherwise(0)).alias("d"),
     )
     assert hourly == {r.w: (r.a, r.d) for r in exact.collect()}
+    final_rows = spark.read.parquet(f"{out}/final").collect()
+    assert len({r.window_start for r in final_rows}) == len(final_rows)
+    assert all(hourly[r.window_start] == (r.adds, r.drops) for r in final_rows)
 
     # with a tight stop rule, warm-started batches and a run from scratch reach the same fixed point
     final = {r.page: r.rank for r in ranker.current_ranks().collect()}

@@ -229,3 +229,19 @@ def test_resumed_rounds_written_as_state_text(spark, sf_small, scratch):
     assert all(last[k].rank == final[k][0] for k in final)
     committed = {r.iteration for r in SV.read_saved_rounds(spark, sf_small).collect()}
     assert not committed & {r.iteration for r in rounds.select("iteration").distinct().collect()}
+
+
+def test_text_line_order_survives_many_splits(spark, scratch):
+    path = os.path.join(scratch, "many.txt")
+    texts = [f"p{i:04d} " + " ".join(f"t{j}" for j in range(i % 7)) for i in range(400)]
+    with open(path, "w") as fh:
+        fh.write("\n".join(texts) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        rows = read_crawl_text(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    ordered = [r.line for r in sorted(rows, key=lambda r: (r.file_name, r.byte_offset))]
+    assert ordered == texts
+    assert len({r.byte_offset for r in rows}) == len(rows)
