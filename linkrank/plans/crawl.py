@@ -13,6 +13,8 @@ report is computed from the same ranking graph:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from linkrank.sources.crawl import read_crawl_table
 from linkrank.sources.sinks import metric_line, summary_report, top_rank_lines
 
 TOP_K = 10
+log = logging.getLogger(__name__)
 
 
 def crawl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +197,8 @@ def rank_crawl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`rank_crawl`, but a crawl with undeclared targets yields only them, unranked."""
     missing = undeclared_targets(spark, data_dir)
     if not missing.isEmpty():
+        names = [r.page for r in missing.select("page").orderBy("page").limit(20).collect()]
+        log.warning("ranking refused: link targets without a line of their own, e.g. %s", ", ".join(names))
         return missing.select(
             "page",
             F.lit(None).cast("double").alias("rank"),
