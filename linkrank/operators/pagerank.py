@@ -243,7 +243,7 @@ def pagerank(
                 .withColumn("stopped", F.coalesce(F.col("stopped"), F.col("stop_now")))
                 .drop("stop_now")
             )
-        if j > 1 and not keep_history:
+        if not keep_history:
             stash.discard(f"state{j - 1}")
         state = nxt.drop("prev_rank")
         if keep_history:
@@ -291,7 +291,7 @@ def _single(stash, state, cold, hot, has_hot, damping, threshold, limit, rounds,
         trace_rows.append((k, value, bool(converged)))
         if history:
             history.append(_snapshot(state, [], F.lit(k)))
-        elif k > 1:
+        else:
             stash.discard(f"state{k - 1}")
         if rounds is not None and k >= rounds:
             break
