@@ -50,16 +50,20 @@ def plain_decimal(x: Column) -> Column:
 
     Spark prints doubles with the shortest round-trip digits but switches to
     ``1.0E-4`` style outside [1e-3, 1e7).  Casting to decimal keeps those
-    digits, so the fallback only has to move the point and trim zeros.
+    digits, so the fallback only has to move the point and trim zeros.  Values
+    beyond what a 38-digit decimal holds exactly (below 1e-20 or from 1e28 on)
+    keep Spark's E notation.
     """
     s = x.cast("string")
-    big = _strip_zeros(x.cast("decimal(38,10)").cast("string"))
-    small = _strip_zeros(x.cast("decimal(38,37)").cast("string"))
+    # try_cast: values beyond the decimal range keep Spark's own text instead of failing
+    big = _strip_zeros(x.try_cast("decimal(38,10)").cast("string"))
+    small = _strip_zeros(x.try_cast("decimal(38,37)").cast("string"))
     return (
         F.when(x.isNull(), F.lit(None))
         .when(~s.contains("E"), s)
-        .when(F.abs(x) >= 1, big)
-        .otherwise(small)
+        .when(F.abs(x) >= 1, F.coalesce(big, s))
+        .when(F.abs(x) >= 1e-20, F.coalesce(small, s))
+        .otherwise(s)
     )
 
 
