@@ -74,11 +74,13 @@ def truncated_fixed(x: Column, decimals: int = 8, printed: int = 10) -> Column:
     a decimal cast), so 0.575 prints as 0.5750000000, not 0.5749999900.
     """
     # precisions kept small enough that Spark's decimal arithmetic stays exact
-    exact = x.cast("decimal(30,16)")
+    exact = x.try_cast("decimal(30,16)")
     shifted = exact * F.lit(10**decimals).cast("decimal(9,0)")
     cut = F.when(exact >= 0, F.floor(shifted)).otherwise(F.ceil(shifted)).cast("decimal(28,0)")
     unit = F.lit(10.0**-decimals).cast(f"decimal({decimals + 1},{decimals})")
-    return (cut * unit).cast(f"decimal(38,{printed})").cast("string")
+    text = (cut * unit).cast(f"decimal(38,{printed})").cast("string")
+    # from 1e14 on a double has no digits left at the 8th decimal; print it as it is
+    return F.when(x.isNull(), F.lit(None)).otherwise(F.coalesce(text, F.format_string(f"%.{printed}f", x)))
 
 
 def state_line(page: Column, rank: Column, out_degree: Column, neighbors: Column) -> Column:
