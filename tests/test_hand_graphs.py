@@ -245,3 +245,16 @@ def test_text_line_order_survives_many_splits(spark, scratch):
     ordered = [r.line for r in sorted(rows, key=lambda r: (r.file_name, r.byte_offset))]
     assert ordered == texts
     assert len({r.byte_offset for r in rows}) == len(rows)
+
+
+def test_hub_ranks_list_every_reachable_page(spark):
+    from linkrank.operators.hubs import hub_restart_ranks
+
+    # a chain longer than the rounds the loop needs at this tolerance
+    chain = [f"n{i:03d} n{i + 1:03d}" for i in range(60)] + ["n060", "zzz n000"]
+    g = G.build_graph(lines_df(spark, chain))
+    hubs = spark.createDataFrame([("n000", "t", 2.0)], "page_id string, topic string, weight double")
+    got = {r.page: r.rank for r in hub_restart_ranks(g, hubs, tolerance=1e-3).collect()}
+    assert set(got) == {f"n{i:03d}" for i in range(61)}
+    exact = {f"n{i:03d}": 0.15 * 0.85**i for i in range(61)}
+    assert all(abs(got[p] - v) <= 1e-3 for p, v in exact.items())
