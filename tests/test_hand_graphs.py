@@ -258,3 +258,17 @@ def test_hub_ranks_list_every_reachable_page(spark):
     assert set(got) == {f"n{i:03d}" for i in range(61)}
     exact = {f"n{i:03d}": 0.15 * 0.85**i for i in range(61)}
     assert all(abs(got[p] - v) <= 1e-3 for p, v in exact.items())
+
+
+def test_command_line_run(spark, scratch, capsys):
+    from linkrank.plans.run import main
+
+    crawl = os.path.join(scratch, "crawl.txt")
+    with open(crawl, "w") as fh:
+        fh.write("\n".join(TINY) + "\n")
+    outs = [os.path.join(scratch, n) for n in ("work", "summary", "top")]
+    assert main([crawl, *outs]) == 0
+    assert capsys.readouterr().out.strip().splitlines()[-1] == "3"
+    assert main([crawl, *outs, "--overwrite", "--strict"]) == 0
+    with pytest.raises(OverlappingPathsError):
+        main([crawl, scratch, outs[1], outs[2], "--overwrite"])
