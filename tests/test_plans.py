@@ -93,3 +93,33 @@ def test_kept_lines_are_read_from_one_written_table(spark, sf_small):
     graph = G.build_graph(lines, materialize=True)
     plan = _plan(G.in_degrees(graph))
     assert "crawl_lines.parquet" not in plan and "Bucketed: true" in plan
+
+
+def test_broadcast_only_below_the_row_limit(spark):
+    from linkrank.operators.joins import bounded_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    with_hint = _plan(big.join(bounded_broadcast(small, max_rows=10), "k"))
+    without = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        refused = _plan(big.join(bounded_broadcast(big.select("k"), max_rows=10), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", without)
+    assert "BroadcastHashJoin" in with_hint
+    assert "BroadcastHashJoin" not in refused
+
+
+def test_stash_discards_only_its_own_tables(spark):
+    import os
+
+    stash = TableStash(spark)
+    kept = stash.save(spark.range(10).withColumnRenamed("id", "k"), "kept", ["k"])
+    gone = stash.save(spark.range(10).withColumnRenamed("id", "k"), "gone", ["k"])
+    assert gone.count() == 10
+    stash.discard("gone")
+    stash.discard("never-written")
+    root = stash.root.removeprefix("file:")
+    assert sorted(os.listdir(root)) == ["kept"]
+    assert kept.count() == 10
