@@ -29,7 +29,7 @@ PATTERNS = {
 #: Every kind of span holds one of these characters, so windows without them need no tagger.
 ANCHOR = re.compile(r"[0-9@]")
 #: Windows of the tagger, and how far they move.  Where two overlap, the one with more context on both sides decides.
-WINDOW, MOVE = 96, 48
+WINDOW, MOVE = 64, 32
 #: Windows used for training, at most.
 TRAIN_WINDOWS = 2500
 Span = tuple[str, int, int]
@@ -85,7 +85,7 @@ def train_tagger(docs: DataFrame, windows: int = TRAIN_WINDOWS) -> Tagger | None
     """Train on at most ``windows`` windows around digits and @ signs of the documents.
 
     They are taken in the order of a hash, half of them with a span and half without.
-    Every second span is respelled.  Without any span there is nothing to learn.
+    Without any span there is nothing to learn.
     """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,16 +106,22 @@ def train_tagger(docs: DataFrame, windows: int = TRAIN_WINDOWS) -> Tagger | None
     if not with_span:
         return None
     rows = with_span + found.where("spans = ''").orderBy(*order).limit(windows // 2).collect()
-    rnd, codes, tags = random.Random(1), [], []
-    for text, spans in rows:
-        spans = [(k, int(a), int(b)) for k, a, b in (s.split(":") for s in spans.split(",") if s)]
-        if len(spans) == 1 and rnd.random() < 0.5:
+    rows = [(text, [(k, int(a), int(b)) for k, a, b in (s.split(":") for s in spans.split(",") if s)]) for text, spans in rows]
+    return fit_tagger(rows)
+
+
+def fit_tagger(windows: list[tuple[str, list[Span]]], steps: int = 400) -> Tagger:
+    """Train on windows with their spans, and on a respelled copy of each that has a single span."""
+    rnd, batch = random.Random(1), 48
+    rows = list(windows)
+    for text, spans in windows:
+        if len(spans) == 1:
             ((kind, a, b),) = spans
             new = _respelled(kind, text[a:b], rnd)
-            text, spans = (text[:a] + new + text[b:]).ljust(WINDOW), [(kind, a, a + len(new))]
-        codes.append(char_codes(text[:WINDOW].ljust(WINDOW)))
-        tags.append(_window_tags(spans, 0))
-    return Tagger(2 * len(KINDS) + 1).fit(np.stack(codes), np.stack(tags))
+            rows.append((text[:a] + new + text[b:], [(kind, a, a + len(new))]))
+    codes = np.stack([char_codes(text[:WINDOW].ljust(WINDOW)) for text, _ in rows])
+    tags = np.stack([_window_tags(spans, 0) for _, spans in rows])
+    return Tagger(2 * len(KINDS) + 1).fit(codes, tags, epochs=max(1, steps * batch // len(rows)), batch=batch)
 
 
 def tagged_spans(text: str, tagger: Tagger) -> list[Span]:

@@ -99,14 +99,16 @@ class Tagger:
         grads["bias"] = d.sum(axis=(0, 1))
         for way, steps in runs.items():
             dh = dc = np.zeros((n, HIDDEN))
+            inputs = np.empty((length, n, 4 * HIDDEN))
             for t, i, f, o, g, lit, c, h, out in reversed(steps):
                 grads[f"{way}_out"] += out.T @ d[:, t]
                 dh = dh + d[:, t] @ self.w[f"{way}_out"].T
                 dc = dc + dh * o * (1 - lit * lit)
                 dz = np.concatenate([dc * g * i * (1 - i), dc * c * f * (1 - f), dh * lit * o * (1 - o), dc * i * (1 - g * g)], axis=1)
-                np.add.at(grads[f"{way}_in"], codes[:, t], dz)
+                inputs[t] = dz
                 grads[f"{way}_state"] += h.T @ dz
                 dh, dc = dz @ self.w[f"{way}_state"].T, dc * f
+            grads[f"{way}_in"] = np.eye(CODES)[codes.T.ravel()].T @ inputs.reshape(-1, 4 * HIDDEN)
         return float(-gold.mean()), {k: v / n for k, v in grads.items()}
 
     def fit(self, codes: np.ndarray, tags: np.ndarray, epochs: int = 12, batch: int = 48, rate: float = 0.02, seed: int = 1) -> Tagger:
