@@ -46,7 +46,7 @@ def _cuts_up_to(value: Column, cuts: list[int]) -> Column:
     return F.when(row == 0, 0).otherwise((row - 1) * step + within)
 
 
-def written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared checkpoint folder and read it from there.
 
     Later steps then neither repeat the work before it nor depend on an executor
@@ -54,5 +54,5 @@ def written(df: DataFrame) -> DataFrame:
     cleared.
     """
     path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/corpus-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
