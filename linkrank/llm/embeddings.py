@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from linkrank.llm.cells import written
 from linkrank.llm.components import connected_components
@@ -24,11 +25,13 @@ COSINE = 0.9
 MISSED = 0.003
 #: Larger buckets are compared block by block.
 BLOCK = 1024
+#: A list of so many large buckets is sent to every task instead of being joined by shuffle.
+FEW_BUCKETS = 100_000
 
 
 def table_shape(vectors: int, cosine: float = COSINE) -> tuple[int, int]:
-    """Signs per table, growing with the number of vectors, and the tables they need."""
-    bits = min(16, max(6, round(math.log2(max(vectors, 2))) - 3))
+    """Signs per table, for some hundred vectors in a bucket, and the tables they need."""
+    bits = min(16, max(4, round(math.log2(max(vectors, 2))) - 8))
     meet = (1 - math.acos(cosine) / math.pi) ** bits
     return bits, math.ceil(math.log(MISSED) / math.log(1 - meet))
 
@@ -38,6 +41,12 @@ def _usable(vector: str) -> Column:
     return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _units(x: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; squares of extreme values stay finite."""
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def _labels(link: np.ndarray) -> np.ndarray:
     """The first row of each row's component in a symmetric link matrix."""
     label = np.arange(len(link))
@@ -69,25 +78,24 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, seed: int = 1) -> D
     bits, tables = table_shape(shape[0], cosine)
     rng = np.random.default_rng(seed)
     planes = {d: rng.normal(size=(d, tables * bits)) for d in sorted(shape[1])}
+    kind = "<f4" if vectors.schema["embedding"].dataType.elementType == FloatType() else "<f8"
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for dims, part in batch.groupby("dims"):
                 x = np.stack(part["v"].to_numpy())
-                x = x / np.abs(x).max(axis=1, keepdims=True)  # squares of extreme values stay finite
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
-                signs = (x @ planes[dims] > 0).reshape(len(x), tables, bits)
+                signs = (_units(x) @ planes[dims] > 0).reshape(len(x), tables, bits)
                 bucket = (signs @ (1 << np.arange(bits))).astype("<u2")
                 for t in range(tables):
                     yield pd.DataFrame({
                         "meet": (dims * tables + t) << 16 | bucket[:, t].astype(np.int64), "at": t, "class_id": part["class_id"], "copies": part["copies"],
-                        "unit": [r.tobytes() for r in x], "buckets": [r.tobytes() for r in bucket],
+                        "vector": [r.tobytes() for r in x.astype(kind)], "buckets": [r.tobytes() for r in bucket],
                     })
 
     dealt = classes.repartition(shuffle_partitions(vectors.sparkSession), "class_id").mapInPandas(
-        deal, "meet bigint, at int, class_id bigint, copies bigint, unit binary, buckets binary"
+        deal, "meet bigint, at int, class_id bigint, copies bigint, vector binary, buckets binary"
     )
-    found = _split_large(dealt).mapInPandas(_compare(cosine), "class_id bigint, links bigint, near bigint")
+    found = _split_large(dealt).mapInPandas(_compare(cosine, kind), "class_id bigint, links bigint, near bigint")
     found = written(found.groupBy("class_id", "near").agg(F.sum("links").alias("links")))
     counts = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     heads = connected_components(found.select(F.col("class_id").alias("a"), F.col("near").alias("b")))
@@ -101,18 +109,21 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, seed: int = 1) -> D
 def _split_large(dealt: DataFrame) -> DataFrame:
     """Deal the rows of each bucket to one task, or to one for each pair of blocks if it is large."""
     sizes = dealt.groupBy("meet").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    sizes = written(sizes)
+    if sizes.count() <= FEW_BUCKETS:
+        sizes = F.broadcast(sizes)
     own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda q: F.struct(F.least("own", q).alias("i"), F.greatest("own", q).alias("j")))
     rows = dealt.join(sizes, "meet", "left").na.fill(1, ["blocks"]).withColumn("own", own).withColumn("pair", F.explode(pairs))
-    rows = rows.select("meet", "pair.i", "pair.j", "own", "at", "class_id", "copies", "unit", "buckets")
+    rows = rows.select("meet", "pair.i", "pair.j", "own", "at", "class_id", "copies", "vector", "buckets")
     return rows.repartition(shuffle_partitions(dealt.sparkSession), "meet", "i", "j").sortWithinPartitions("meet", "i", "j")
 
 
-def _compare(cosine: float):
+def _compare(cosine: float, kind: str):
     """Count the links first met in each bucket, and name one near neighbour for each vector."""
 
     def links(group: pd.DataFrame) -> pd.DataFrame | None:
-        x = np.frombuffer(b"".join(group["unit"]), float).reshape(len(group), -1)
+        x = _units(np.frombuffer(b"".join(group["vector"]), kind).astype(float).reshape(len(group), -1))
         near = x @ x.T >= cosine
         np.fill_diagonal(near, False)
         if group["i"].iat[0] != group["j"].iat[0]:
