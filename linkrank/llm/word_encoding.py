@@ -94,7 +94,8 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     name = f"corpus_words_{uuid.uuid4().hex}"
     split = docs.select("doc_id", "text").mapInPandas(_split, schema)
     # a task's documents share their block, so they are written by block without a shuffle
-    split.write.bucketBy(parts, "block").option("path", f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}").saveAsTable(name)
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
+    split.write.bucketBy(parts, "block").options(path=path, compression="zstd").saveAsTable(name)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         merge = tiktoken.Encoding("own", pat_str="(?s:.+)", mergeable_ranks=known.value, special_tokens={})
