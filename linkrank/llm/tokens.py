@@ -145,7 +145,8 @@ def _encoder(path: str, spaced: bool) -> Callable[[list[str]], list[list[int]]]:
             elif spaced:
                 found.append(fast.encode_ordinary(text))
             else:
-                words = WORD_SPLIT.findall(unicodedata.normalize("NFC", text).lower())
+                text = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower()
+                words = [text] if text.isalpha() else WORD_SPLIT.findall(text)
                 found.append(fast.encode_ordinary("".join([w + WORD_END for w in words])))
         return found
 
