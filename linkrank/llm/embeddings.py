@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
+from linkrank.llm.buckets import deal_blocks
 from linkrank.llm.cells import written
 from linkrank.llm.components import connected_components
 from linkrank.session import shuffle_partitions
@@ -25,8 +26,6 @@ COSINE = 0.9
 MISSED = 0.003
 #: Larger buckets are compared block by block.
 BLOCK = 1024
-#: A list of so many large buckets is sent to every task instead of being joined by shuffle.
-FEW_BUCKETS = 100_000
 
 
 def table_shape(vectors: int, cosine: float = COSINE) -> tuple[int, int]:
@@ -95,7 +94,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, seed: int = 1) -> D
     dealt = classes.repartition(shuffle_partitions(vectors.sparkSession), "class_id").mapInPandas(
         deal, "meet bigint, at int, class_id bigint, copies bigint, vector binary, buckets binary"
     )
-    found = _split_large(dealt).mapInPandas(_compare(cosine, kind), "class_id bigint, links bigint, near bigint")
+    found = deal_blocks(dealt, BLOCK).mapInPandas(_compare(cosine, kind), "class_id bigint, links bigint, near bigint")
     found = written(found.groupBy("class_id", "near").agg(F.sum("links").alias("links")))
     counts = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     heads = connected_components(found.select(F.col("class_id").alias("a"), F.col("near").alias("b")))
@@ -106,19 +105,6 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, seed: int = 1) -> D
     return joined.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _split_large(dealt: DataFrame) -> DataFrame:
-    """Deal the rows of each bucket to one task, or to one for each pair of blocks if it is large."""
-    sizes = dealt.groupBy("meet").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
-    sizes = written(sizes)
-    if sizes.count() <= FEW_BUCKETS:
-        sizes = F.broadcast(sizes)
-    own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda q: F.struct(F.least("own", q).alias("i"), F.greatest("own", q).alias("j")))
-    rows = dealt.join(sizes, "meet", "left").na.fill(1, ["blocks"]).withColumn("own", own).withColumn("pair", F.explode(pairs))
-    rows = rows.select("meet", "pair.i", "pair.j", "own", "at", "class_id", "copies", "vector", "buckets")
-    return rows.repartition(shuffle_partitions(dealt.sparkSession), "meet", "i", "j").sortWithinPartitions("meet", "i", "j")
-
-
 def _compare(cosine: float, kind: str):
     """Count the links first met in each bucket, and name one near neighbour for each vector."""
 

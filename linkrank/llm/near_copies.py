@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.buckets import deal_blocks
 from linkrank.llm.cells import written
 from linkrank.llm.components import connected_components
 from linkrank.llm.tokens import runs, text_groups
@@ -28,6 +29,8 @@ WORDS, SIMILARITY = 5, 0.8
 ORDERS, KEPT = 14, 3
 #: Smallest hashes carried to turn away pairs that are clearly less alike.
 SAMPLE, MARGIN = 64, 0.2
+#: Documents of a bucket that are compared in one task; larger buckets take one task for each pair of blocks.
+BLOCK = 512
 EDGES = ".,;:!?\"'()[]{}«»„“”‚‘’…-–—*"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.default_rng(8).integers(1, 2**63, ORDERS + KEPT + WORDS, dtype=np.uint64) | np.uint64(1)
@@ -168,8 +171,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     Equal texts are compared once.  In each bucket every document is first compared with
     the bucket's first one; only documents that are then still in different groups are
-    compared with each other, so large groups of copies cause no work that grows with
-    the square of their size, and no link between groups is lost.
+    compared with each other, inside the tasks, until their groups are joined or no pair
+    is left.  No list of pairs is made and no link between groups is lost.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.where("doc_id is not null").select("doc_id", text.alias("text"), F.xxhash64(text).alias("k1"), F.crc32(text).alias("k2"))
@@ -195,7 +198,9 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     stars = buckets.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = linked(stars)
     groups = connected_components(links)
-    links = links.union(linked(_still_apart(buckets, groups).join(stars, ["a", "b"], "left_anti")))
+    apart = _still_apart(buckets, groups).join(classes.select("doc_id", "keys").dropDuplicates(["doc_id"]), "doc_id").join(texts, "doc_id")
+    apart = deal_blocks(apart.withColumnRenamed("doc_id", "class_id").withColumnRenamed("key", "meet"), BLOCK)
+    links = links.union(written(apart.mapInPandas(_join_groups(similarity), "a bigint, b bigint")))
     groups = connected_components(links).withColumnRenamed("node", "class_id")
     classes = classes.select("k1", "k2", F.col("doc_id").alias("class_id")).join(groups, "class_id", "left")
     found = sketches.select("doc_id", "k1", "k2").join(classes, ["k1", "k2"], "left")
@@ -204,13 +209,46 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 
 def _still_apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no group."""
+    """Rows of the buckets that hold documents of several groups, with the group of each."""
     own = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     own = written(own.select("key", "doc_id", F.coalesce("component", "doc_id").alias("of")))
     mixed = own.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("key")
-    own = own.join(mixed, "key", "left_semi")
-    a, b = (own.select("key", F.col("doc_id").alias(x), F.col("of").alias(f"{x}_of")) for x in "ab")
-    return a.join(b, "key").where("a < b and a_of <> b_of").select("a", "b").distinct()
+    return own.join(mixed, "key", "left_semi")
+
+
+def _join_groups(least: float):
+    """Links between the groups that meet in a bucket, one for each two groups that have any."""
+
+    def links(rows: pd.DataFrame) -> Iterator[tuple[int, int]]:
+        texts, keys = rows["text"].tolist(), np.stack(rows["keys"].to_numpy())
+        runs_of = [h for part in text_groups(texts) for h in labelled_runs(texts[part])]
+        size, ids, group = np.array([len(h) for h in runs_of]), rows["class_id"].tolist(), rows["of"].to_numpy().copy()
+        own, across = rows["own"].to_numpy(), rows["i"].iat[0] != rows["j"].iat[0]
+        at = int(np.flatnonzero(keys[0] == rows["meet"].iat[0])[0])
+        for a in range(len(rows)):
+            fit = (group != group[a]) & (np.minimum(size, size[a]) >= least * np.maximum(size, size[a]))
+            fit[: a + 1] = False
+            fit &= ~(keys[:, :at] == keys[a, :at]).any(axis=1)  # compared in an earlier bucket
+            if across:
+                fit &= own != own[a]
+            for b in np.flatnonzero(fit).tolist():
+                if group[a] != group[b] and aligned_similarity(runs_of[a], runs_of[b], least) >= least:
+                    group[group == group[b]] = group[a]
+                    yield ids[a], ids[b]
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            keys = held[["meet", "i", "j"]].to_numpy()
+            starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+            for a, b in zip(starts, starts[1:]):
+                yield pd.DataFrame(links(held.iloc[a:b]), columns=["a", "b"])
+            held = held.iloc[starts[-1] :]
+        if held is not None and len(held):
+            yield pd.DataFrame(links(held), columns=["a", "b"])
+
+    return apply
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
