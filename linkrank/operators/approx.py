@@ -24,7 +24,10 @@ def heavy_in_degree(links: DataFrame, share: float = 0.01, slack: float = 0.9) -
     spark = links.sparkSession
     if total == 0:
         return spark.createDataFrame([], "page string, est_links bigint")
-    support = max(share * slack, 1e-4)
+    support = share * slack
+    if support < 1e-4:  # the summaries would grow too large; count every target
+        counts = links.groupBy(F.col("dst").alias("page")).agg(F.count(F.lit(1)).alias("est_links"))
+        return counts.where(F.col("est_links") >= F.lit(share * total))
     candidates = links.select("dst").stat.freqItems(["dst"], support).first()[0]
     cand = spark.createDataFrame([(c,) for c in candidates], "dst string")
     counted = (
@@ -69,14 +72,14 @@ def walk_ranks(
     """
     stash = TableStash(pages.sparkSession)
     degree = pages.select(F.col("page").alias("dst"), F.col("out_degree").alias("dst_degree"))
-    steps = stash.save(links.join(degree, "dst").select("src", "slot", "dst", "dst_degree"), "steps", ["src", "slot"])
+    steps = stash.save(links.join(degree, "dst").select("src", "slot", "dst", "dst_degree"), "steps", ["src", "slot"], spread=True)
     walkers = pages.select(
         F.col("page").alias("start"),
         F.explode(F.sequence(F.lit(1), F.lit(walks_per_page))).alias("walk"),
         "page",
         "out_degree",
     ).withColumn("step", F.lit(0))
-    positions = [stash.save(walkers, "walk0", ["page"])]
+    positions = [stash.save(walkers, "walk0", ["page"], spread=True)]
     step = 0
     while True:
         walkers = positions[-1]
@@ -90,7 +93,7 @@ def walk_ranks(
             "start", "walk", F.lit(step).alias("step"), F.col("dst").alias("page"), F.col("dst_degree").alias("out_degree")
         )
         alive = Observation(f"walkers_{stash.tag}_{step}")
-        saved = stash.save(moved.observe(alive, F.count(F.lit(1)).alias("n")), f"walk{step}", ["page"])
+        saved = stash.save(moved.observe(alive, F.count(F.lit(1)).alias("n")), f"walk{step}", ["page"], spread=True)
         if alive.get["n"] == 0:
             break
         positions.append(saved)

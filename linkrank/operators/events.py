@@ -26,12 +26,12 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 
 def valid_events(events: DataFrame) -> DataFrame:
     """Distinct events with a target and an ``add``/``drop`` action."""
-    return dedupe_events(events).where(is_valid())
+    return dedupe_events(events.where(is_valid()))
 
 
 def quarantine_events(events: DataFrame) -> DataFrame:
     """Events that cannot be applied: ``event_id, src_page, reason``."""
-    return dedupe_events(events).where(~is_valid()).select("event_id", "src_page", invalid_reason().alias("reason"))
+    return dedupe_events(events.where(~is_valid())).select("event_id", "src_page", invalid_reason().alias("reason"))
 
 
 def latest_decisions(valid: DataFrame) -> DataFrame:
@@ -94,9 +94,8 @@ def crawler_stats(events: DataFrame) -> DataFrame:
 
 def pages_named(valid: DataFrame) -> DataFrame:
     """``page, event_id, event_time`` once per page an event names (source or target)."""
-    src = valid.select(F.col("src_page").alias("page"), "event_id", "event_time")
-    dst = valid.select(F.col("dst_page").alias("page"), "event_id", "event_time")
-    return src.unionByName(dst).dropDuplicates(["page", "event_id"])
+    pages = F.array_distinct(F.array("src_page", "dst_page"))
+    return valid.select(F.explode(pages).alias("page"), "event_id", "event_time")
 
 
 def new_pages(events: DataFrame, graph_pages: DataFrame) -> DataFrame:
@@ -149,8 +148,11 @@ def base_links(graph: CrawlGraph) -> DataFrame:
 
 
 def current_links(graph: CrawlGraph, events: DataFrame) -> DataFrame:
-    """Crawl links after applying the latest valid observation of each link."""
-    return apply_decisions(base_links(graph), latest_decisions(valid_events(events)))
+    """Crawl links after applying the latest valid observation of each link.
+
+    Redelivered copies cannot change which observation is the latest.
+    """
+    return apply_decisions(base_links(graph), latest_decisions(events.where(is_valid())))
 
 
 def current_graph(graph: CrawlGraph, links: DataFrame) -> RankGraph:

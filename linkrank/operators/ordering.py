@@ -37,7 +37,7 @@ def with_positions(df: DataFrame, order: list[Column], position: str = "position
     """Every row with its 1-based place in ``order`` (no gaps, no single-task window)."""
     # written once so that the ids, taken in sort order, are read back unchanged by both uses
     ided = TableStash(df.sparkSession).save(
-        df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "positions", ["_id"]
+        df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "positions", []
     )
     part = F.shiftright(F.col("_id"), _LOCAL_BITS)
     local = F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

@@ -104,7 +104,7 @@ def _residual_term(kind: str):
 def _split_edges(stash: TableStash, state: DataFrame, edges: DataFrame, keys: list[str], hot_degree: int,
                  max_degree: int):
     if max_degree < hot_degree:
-        return stash.save(edges, "cold", [*keys, "src"]), None, False
+        return stash.save(edges, "cold", [*keys, "src"], spread=True), None, False
     # hot sources number at most (edges / hot_degree): a bounded table, broadcast
     # after a count check so that tagging their edges never shuffles the edges
     hot_sources = state.where(F.col("out_degree") >= hot_degree).select(
@@ -113,7 +113,7 @@ def _split_edges(stash: TableStash, state: DataFrame, edges: DataFrame, keys: li
     n_hot = hot_sources.count()
     side = F.broadcast(hot_sources) if n_hot <= BROADCAST_ROWS else hot_sources
     tagged = edges.join(side, [*keys, "src"], "left")
-    cold = stash.save(tagged.where(F.col("hot_degree").isNull()).select(*keys, "src", "dst", "links"), "cold", [*keys, "src"])
+    cold = stash.save(tagged.where(F.col("hot_degree").isNull()).select(*keys, "src", "dst", "links"), "cold", [*keys, "src"], spread=True)
     buckets = F.ceil(F.col("hot_degree") / F.lit(hot_degree))
     hot_rows = tagged.where(F.col("hot_degree").isNotNull()).select(
         *keys, "src", "dst", "links", F.pmod(F.hash("dst"), buckets).cast("int").alias("salt")

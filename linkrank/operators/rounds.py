@@ -51,7 +51,7 @@ def validate_rounds(state: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.sum(F.when(F.col("lines") > 1, 1).otherwise(0)).alias("repeated_pages")
     )
     bad = state.groupBy("run", "iteration").agg(
-        F.sum(F.when(F.col("out_degree") != F.size("neighbors"), 1).otherwise(0)).alias("bad_degree")
+        F.sum(F.when(~F.col("out_degree").eqNullSafe(F.size("neighbors")), 1).otherwise(0)).alias("bad_degree")
     )
     targets = state.select("run", "iteration", F.explode("neighbors").alias("page")).distinct()
     missing = (

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import tie_key
 from linkrank.operators import events as E
 from linkrank.operators.approx import approx_distinct
 from linkrank.operators.ordering import top_k
@@ -28,7 +27,7 @@ def rank_current(spark: SparkSession, data_dir: str, **options) -> RankResult:
     graph = crawl_graph(spark, data_dir)
     merged = E.current_links(graph, link_events(spark, data_dir))
     # written once: the page set, the degrees and the edges all read the merged links
-    links = TableStash(spark).save(merged, "current_links", ["src"])
+    links = TableStash(spark).save(merged, "current_links", ["src"], spread=True)
     return pagerank(E.current_graph(graph, links), **options)
 
 
@@ -77,13 +76,13 @@ def rank_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     old = rank_crawl(spark, data_dir).select("page", F.col("rank").alias("old_rank"))
     new = rank_current_graph(spark, data_dir).select("page", F.col("rank").alias("new_rank"))
     moved = old.join(new, "page").withColumn("change", F.col("new_rank") - F.col("old_rank"))
-    order = [tie_key(F.abs(F.col("change"))).desc(), F.col("page").asc()]
+    order = [F.abs(F.col("change")).desc(), F.col("page").asc()]
     return top_k(moved, order, k).select("position", "page", "old_rank", "new_rank", "change")
 
 
 def approx_distinct_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct targets of valid observations, per crawler and overall."""
-    v = E.valid_events(link_events(spark, data_dir))
+    v = link_events(spark, data_dir).where(E.is_valid())  # copies do not change a distinct count
     per = approx_distinct(v, ["crawler"], "dst_page", "est_targets")
     overall = approx_distinct(v, [], "dst_page", "est_targets").select(F.lit(None).cast("string").alias("crawler"), "est_targets")
     return per.unionByName(overall)
@@ -91,6 +90,6 @@ def approx_distinct_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct source pages with observations per UTC day."""
-    ev = E.dedupe_events(link_events(spark, data_dir)).withColumn("day", E.utc_day())
+    ev = link_events(spark, data_dir).withColumn("day", E.utc_day())
     return approx_distinct(ev, ["day"], "src_page", "est_sources")
 

@@ -46,7 +46,7 @@ base AS (SELECT run, page FROM per_page WHERE iteration = 0)
 SELECT r.run, r.iteration,
   (SELECT CAST(count(*) AS BIGINT) FROM per_page p WHERE p.run = r.run AND p.iteration = r.iteration) AS pages,
   (SELECT CAST(count(*) AS BIGINT) FROM per_page p WHERE p.run = r.run AND p.iteration = r.iteration AND n > 1) AS repeated_pages,
-  (SELECT CAST(count(*) AS BIGINT) FROM state s WHERE s.run = r.run AND s.iteration = r.iteration AND s.out_degree <> len(s.neighbors)) AS bad_degree,
+  (SELECT CAST(count(*) AS BIGINT) FROM state s WHERE s.run = r.run AND s.iteration = r.iteration AND s.out_degree IS DISTINCT FROM len(s.neighbors)) AS bad_degree,
   (SELECT CAST(count(DISTINCT t) AS BIGINT) FROM (SELECT unnest(neighbors) AS t FROM state s WHERE s.run = r.run AND s.iteration = r.iteration) x
      WHERE t NOT IN (SELECT page FROM per_page p WHERE p.run = r.run AND p.iteration = r.iteration)) AS missing_targets,
   EXISTS (SELECT page FROM per_page p WHERE p.run = r.run AND p.iteration = r.iteration

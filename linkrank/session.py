@@ -59,11 +59,19 @@ class TableStash:
         self.root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/linkrank-{self.tag}"
         self._paths: dict[str, str] = {}
 
-    def save(self, df, name: str, by: list[str]):
-        """Write ``df`` bucketed by ``by`` and return it read back as a table."""
+    def save(self, df, name: str, by: list[str], spread: bool = False):
+        """Write ``df`` bucketed by ``by`` and return it read back as a table.
+
+        ``spread`` first deals the rows by bucket, for input that is not partitioned
+        so already; else each task would write a file for every bucket.  With no
+        ``by`` the table has no buckets.
+        """
         table = f"linkrank_{self.tag}_{name}"
         path = f"{self.root}/{name}"
-        df.write.bucketBy(self.buckets, *by).mode("errorifexists").option("path", path).saveAsTable(table)
+        if spread:
+            df = df.repartition(self.buckets, *by)
+        out = df.write.bucketBy(self.buckets, *by) if by else df.write
+        out.mode("errorifexists").option("path", path).saveAsTable(table)
         self._paths[table] = path
         return self.spark.table(table)
 

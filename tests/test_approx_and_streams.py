@@ -15,7 +15,7 @@ from linkrank.plans import events as EV
 from linkrank.streaming import jobs as J
 from linkrank.streaming.pagerank import IncrementalRanker
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 
 def _dense_solution(pages, edges, base):

@@ -9,7 +9,7 @@ import pytest
 from linkrank.plans import crawl as C
 from linkrank.plans import crawl_sql as Q
 
-from conftest import assert_same_rows, duck_rows
+from row_checks import assert_same_rows, duck_rows
 
 CASES = [
     ("parse_crawl_lines", Q.PARSE_CRAWL_LINES, ["file_name", "byte_offset"]),

@@ -12,7 +12,7 @@ from linkrank.plans import events_sql as EQ
 from linkrank.plans import saved as SV
 from linkrank.plans import saved_sql as SQ
 
-from conftest import assert_same_rows, duck_rows
+from row_checks import assert_same_rows, duck_rows
 
 SAVED = [
     ("read_saved_rounds", SQ.READ_SAVED_ROUNDS, ["run", "iteration", "page"]),
