@@ -224,6 +224,8 @@ def _join_groups(least: float):
         runs_of = [h for part in text_groups(texts) for h in labelled_runs(texts[part])]
         size, ids, group = np.array([len(h) for h in runs_of]), rows["class_id"].tolist(), rows["of"].to_numpy().copy()
         own, across = rows["own"].to_numpy(), rows["i"].iat[0] != rows["j"].iat[0]
+        codes = np.split(pd.factorize(np.concatenate(runs_of))[0], np.cumsum(size)[:-1])
+        marked = np.zeros(size.sum(), bool)
         at = int(np.flatnonzero(keys[0] == rows["meet"].iat[0])[0])
         for a in range(len(rows)):
             fit = (group != group[a]) & (np.minimum(size, size[a]) >= least * np.maximum(size, size[a]))
@@ -231,7 +233,15 @@ def _join_groups(least: float):
             fit &= ~(keys[:, :at] == keys[a, :at]).any(axis=1)  # compared in an earlier bucket
             if across:
                 fit &= own != own[a]
-            for b in np.flatnonzero(fit).tolist():
+            rest = np.flatnonzero(fit)
+            if len(rest):
+                marked[codes[a]] = True
+                hits = marked[np.concatenate([codes[b] for b in rest])]
+                marked[codes[a]] = False
+                shared = np.add.reduceat(hits, np.cumsum(size[rest]) - size[rest], dtype=np.int64)
+                # no alignment matches more runs than the two texts share
+                rest = rest[shared >= least / (1 + least) * (size[a] + size[rest]) - 1e-6]
+            for b in rest.tolist():
                 if group[a] != group[b] and aligned_similarity(runs_of[a], runs_of[b], least) >= least:
                     group[group == group[b]] = group[a]
                     yield ids[a], ids[b]
