@@ -34,6 +34,7 @@ stops on its own, and finished groups keep their ranks while others go on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -167,13 +168,19 @@ def pagerank(
     residual: str = "squares",
     keep_history: bool = False,
     hot_degree: int = HOT_DEGREE,
+    on_round: Callable[[int, DataFrame, DataFrame | None, float | None], None] | None = None,
 ) -> RankResult:
     """Rank ``graph`` until its residual falls below ``threshold``.
 
     ``rounds`` runs exactly that many rounds with no stop test.  With
     ``keys`` on the graph every group stops on its own; a group whose start
     round is already at ``max_iterations`` is returned unchanged.
+    ``on_round(k, state, previous, residual)`` is called as soon as round k is
+    known and before the next one begins, first for the start ranks (k = 0, no
+    previous state or residual); graphs with ``keys`` have no such call.
     """
+    if graph.keys and on_round:
+        raise ValueError("on_round needs a graph without keys")
     pages = graph.pages
     spark = pages.sparkSession
     stash = TableStash(spark)
@@ -197,6 +204,8 @@ def pagerank(
         "state0",
         [*keys, "page"],
     )
+    if on_round:
+        on_round(0, state, None, None)
     if sizes.get["n"] == 0:
         empty = state.select(*keys, "page", "out_degree", "rank", F.col("start").alias("iterations"))
         hist = _snapshot(state, keys, F.col("start")) if keep_history else None
@@ -209,7 +218,7 @@ def pagerank(
     term = _residual_term(residual)
 
     if not keys:
-        return _single(stash, state, cold, hot, has_hot, damping, threshold, limit, rounds, term, history, hot_degree)
+        return _single(stash, state, cold, hot, has_hot, damping, threshold, limit, rounds, term, history, hot_degree, on_round)
 
     traces: list[DataFrame] = []
     j = 0
@@ -275,7 +284,7 @@ def _empty_trace(spark, keys, graph):
     return spark.createDataFrame([], schema)
 
 
-def _single(stash, state, cold, hot, has_hot, damping, threshold, limit, rounds, term, history, hot_degree) -> RankResult:
+def _single(stash, state, cold, hot, has_hot, damping, threshold, limit, rounds, term, history, hot_degree, on_round) -> RankResult:
     spark = state.sparkSession
     trace_rows: list[tuple[int, float, bool]] = []
     converged = False
@@ -285,8 +294,10 @@ def _single(stash, state, cold, hot, has_hot, damping, threshold, limit, rounds,
         change = Observation(f"residual{k}_{stash.tag}")
         nxt = _round(state, cold, hot, has_hot, [], damping, hot_degree)
         nxt = nxt.observe(change, F.coalesce(F.sum(term), F.lit(0.0)).alias("residual")).drop("prev_rank")
-        state = stash.save(nxt, f"state{k}", ["page"])
+        previous, state = state, stash.save(nxt, f"state{k}", ["page"])
         value = float(change.get["residual"])
+        if on_round:
+            on_round(k, state, previous, value)
         converged = value < threshold
         trace_rows.append((k, value, bool(converged)))
         if history:

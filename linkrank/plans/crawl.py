@@ -195,7 +195,8 @@ def rank_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_crawl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`rank_crawl`, but a crawl with undeclared targets yields only them, unranked."""
-    missing = undeclared_targets(spark, data_dir)
+    graph = crawl_graph(spark, data_dir)
+    missing = G.undeclared_targets(graph.kept)
     if not missing.isEmpty():
         names = [r.page for r in missing.select("page").orderBy("page").limit(20).collect()]
         log.warning("ranking refused: link targets without a line of their own, e.g. %s", ", ".join(names))
@@ -205,7 +206,7 @@ def rank_crawl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(None).cast("long").alias("out_degree"),
             F.lit(0).alias("iterations"),
         )
-    return rank_crawl(spark, data_dir)
+    return pagerank(graph.rank_graph()).ranks.select("page", "rank", "out_degree", "iterations")
 
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +252,7 @@ def sorted_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_ranked_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best pages whose kept line lies in each crawl file."""
     g = crawl_graph(spark, data_dir)
-    ranks = ranking_run(spark, data_dir).ranks.select("page", "rank")
+    ranks = pagerank(g.rank_graph()).ranks.select("page", "rank")
     placed = g.kept.select("page", "file_name").join(ranks, "page")
     return top_k_per_group(placed, ["file_name"], rank_order(), 3, salt_of=F.pmod(F.xxhash64("page"), F.lit(64))).select(
         "file_name", "position", "page", "rank"
@@ -260,8 +261,9 @@ def top_ranked_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_and_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final rank beside in- and out-degree for every page."""
-    ranks = rank_crawl(spark, data_dir).select("page", "rank", "out_degree")
-    return ranks.join(in_degrees(spark, data_dir).select("page", "in_degree"), "page").select(
+    graph = crawl_graph(spark, data_dir)
+    ranks = pagerank(graph.rank_graph()).ranks.select("page", "rank", "out_degree")
+    return ranks.join(G.in_degrees(graph).select("page", "in_degree"), "page").select(
         "page", "rank", "in_degree", "out_degree"
     )
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import events as E
 from linkrank.operators.approx import approx_distinct
+from linkrank.operators.graph import CrawlGraph
 from linkrank.operators.ordering import top_k
 from linkrank.operators.pagerank import RankResult, pagerank
-from linkrank.plans.crawl import crawl_graph, rank_crawl
+from linkrank.plans.crawl import crawl_graph
 from linkrank.session import TableStash
 
 
@@ -24,10 +25,13 @@ def link_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_current(spark: SparkSession, data_dir: str, **options) -> RankResult:
     """The ranking run over the crawl links merged with every valid observation."""
-    graph = crawl_graph(spark, data_dir)
-    merged = E.current_links(graph, link_events(spark, data_dir))
+    return _rank_merged(crawl_graph(spark, data_dir), link_events(spark, data_dir), **options)
+
+
+def _rank_merged(graph: CrawlGraph, events: DataFrame, **options) -> RankResult:
+    merged = E.current_links(graph, events)
     # written once: the page set, the degrees and the edges all read the merged links
-    links = TableStash(spark).save(merged, "current_links", ["src"], spread=True)
+    links = TableStash(merged.sparkSession).save(merged, "current_links", ["src"], spread=True)
     return pagerank(E.current_graph(graph, links), **options)
 
 
@@ -73,8 +77,9 @@ def rank_current_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The twenty pages whose rank moved most between the crawl and the current graph."""
-    old = rank_crawl(spark, data_dir).select("page", F.col("rank").alias("old_rank"))
-    new = rank_current_graph(spark, data_dir).select("page", F.col("rank").alias("new_rank"))
+    graph = crawl_graph(spark, data_dir)
+    old = pagerank(graph.rank_graph()).ranks.select("page", F.col("rank").alias("old_rank"))
+    new = _rank_merged(graph, link_events(spark, data_dir)).ranks.select("page", F.col("rank").alias("new_rank"))
     moved = old.join(new, "page").withColumn("change", F.col("new_rank") - F.col("old_rank"))
     order = [F.abs(F.col("change")).desc(), F.col("page").asc()]
     return top_k(moved, order, k).select("position", "page", "old_rank", "new_rank", "change")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.approx import heavy_in_degree
 from linkrank.operators.graph import UndeclaredTargetsError
-from linkrank.plans.run import OverlappingPathsError, run_ranking
+from linkrank.plans.run import OverlappingPathsError, resume_ranking, run_ranking
 from linkrank.session import TableStash
 
 
@@ -45,3 +45,19 @@ def test_one_file_for_each_bucket(spark):
 def test_small_shares_are_counted_exactly(spark):
     links = spark.range(20_000).select(F.when(F.col("id") < 3, "hot").otherwise(F.col("id").cast("string")).alias("dst"))
     assert [tuple(r) for r in heavy_in_degree(links, share=1e-4).collect()] == [("hot", 3)]
+
+
+def test_stopped_run_resumes_from_its_own_rounds(spark, scratch):
+    lines = _lines(spark, "aaa bbb ccc", "bbb ccc", "ccc aaa ddd", "ddd", "eee ccc ccc", "fff")
+    whole = run_ranking(spark, lines, f"{scratch}/whole", f"{scratch}/s1", f"{scratch}/t1", threshold=1e-6).result
+    run_ranking(spark, lines, f"{scratch}/work", f"{scratch}/s2", f"{scratch}/t2", threshold=1e-6, max_iterations=2)
+    # made up for the test: what a run leaves when it is stopped while writing round 3
+    spark.createDataFrame([("aaa\t9.0",)], "line string").write.text(f"{scratch}/work/iteration3/_temporary/0")
+    found = resume_ranking(spark, f"{scratch}/work", threshold=1e-6, overwrite=True)
+    expected = {r.page: (r.rank, r.out_degree, r.iterations, 2) for r in whole.ranks.collect()}
+    rows = {r.page: (r.rank, r.out_degree, r.iterations, r.resumed_from) for r in found.collect()}
+    assert rows.keys() == expected.keys() and all(rows[p] == pytest.approx(expected[p]) for p in rows)
+    last = whole.iterations
+    assert spark.read.text(f"{scratch}/work/squarevalue{last}").count() == 1
+    again = resume_ranking(spark, f"{scratch}/work", threshold=1e-6)
+    assert {r.page: (r.iterations, r.resumed_from) for r in again.collect()} == dict.fromkeys(rows, (last, last))
