@@ -79,13 +79,14 @@ def _number_copies(h: np.ndarray) -> np.ndarray:
 
 def ordered_minima(own: np.ndarray) -> np.ndarray:
     """One hash for each random order: its smallest runs, in the order of the text."""
-    keys = np.empty(ORDERS, np.uint64)
-    for i in range(ORDERS):
-        mixed = _mix(own * FACTORS[i])
-        least = np.argpartition(mixed, KEPT - 1)[:KEPT] if len(own) > KEPT else np.arange(len(own))
-        least.sort()
-        keys[i] = np.uint64(i) + (own[least] * FACTORS[ORDERS : ORDERS + len(least)]).sum(dtype=np.uint64)
-    return _mix(keys)
+    kept, keys = min(KEPT, len(own)), []
+    step = max(1, 2**20 // len(own))  # fewer orders at a time for very long texts
+    for i in range(0, ORDERS, step):
+        mixed = own * FACTORS[i : min(i + step, ORDERS), None]
+        least = np.argpartition(mixed, kept - 1, axis=1)[:, :kept]
+        least.sort(axis=1)
+        keys.append((own[least] * FACTORS[ORDERS : ORDERS + kept]).sum(axis=1, dtype=np.uint64))
+    return _mix(np.concatenate(keys) + np.arange(ORDERS, dtype=np.uint64))
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -145,9 +146,10 @@ def _verify(least: float):
         last = None
         for batch in batches:
             found = []
-            texts = batch["text"].tolist()
+            codes, texts = pd.factorize(batch["text"])  # one document may lead many pairs
+            texts = texts.tolist()
             own = [h for part in text_groups(texts) for h in labelled_runs(texts[part])]
-            for a, b, runs_of in zip(batch["a"], batch["b"], own):
+            for a, b, runs_of in zip(batch["a"], batch["b"], map(own.__getitem__, codes)):
                 if last and last[:2] == (a, b):
                     if aligned_similarity(last[2], runs_of, least) >= least:
                         found.append((a, b))
