@@ -95,15 +95,3 @@ def state_line(page: Column, rank: Column, out_degree: Column, neighbors: Column
 def pair_line(page: Column, rank: Column, prev_rank: Column) -> Column:
     """Rank-pair text: ``page TAB rank SPACE prev_rank SPACE``."""
     return F.concat(page, F.lit("\t"), plain_decimal(rank), F.lit(" "), plain_decimal(prev_rank), F.lit(" "))
-
-
-def tie_key(rank: Column, digits: int = 9) -> Column:
-    """Rank rounded to ``digits`` significant digits.
-
-    Sorting by this key (descending) and then by page treats ranks that agree
-    to about one part in 10**digits as tied, so floating-point noise from a
-    different summation order never reorders pages.
-    """
-    mag = F.floor(F.log10(F.abs(rank)))
-    unit = F.pow(F.lit(10.0), mag - (digits - 1))
-    return F.when((rank == 0) | rank.isNull(), rank).otherwise(F.round(rank / unit) * unit)

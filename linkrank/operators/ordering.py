@@ -5,6 +5,7 @@
   and numbers only those ``k`` rows.
 * :func:`with_positions` numbers every row 1..N: a range-partitioned sort, a
   per-task row index, and per-task offsets from a table with one row per task.
+* :func:`with_ties` gives near-equal ranks one common value to order by.
 * :func:`top_k_per_group` keeps the first ``k`` rows of every group.  Rows are
   first cut to ``k`` per (group, salt bucket), so a huge group never lands in
   one window partition; the survivors (at most ``k * salts`` per group) are
@@ -16,15 +17,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import tie_key
 from linkrank.session import TableStash
 
 _LOCAL_BITS = 33
 
+# Neighbours in rank order tie when they differ by at most this share of the larger one.
+TIE_GAP = 1e-9
 
-def rank_order(rank: str = "rank", page: str = "page") -> list[Column]:
-    """Falling rank, near-equal ranks tied, ties by page (binary order)."""
-    return [tie_key(F.col(rank)).desc(), F.col(page).asc()]
+
+def rank_order(page: str = "page") -> list[Column]:
+    """Falling rank, ties by page (binary order), for rows from :func:`with_ties`."""
+    return [F.col("tied_rank").desc(), F.col(page).asc()]
+
+
+def with_ties(df: DataFrame, rank: str = "rank", page: str = "page") -> DataFrame:
+    """Add ``tied_rank``: the highest rank of the rows a rank is tied with.
+
+    In falling order a rank ties with the one before it when their gap is at most
+    ``TIE_GAP``, so noise from another summation order never reorders pages.  Rows are
+    range-sorted once; each sorted part compares its own neighbours, and what reaches
+    over its edge comes from a table with one row per part.
+    """
+    stash = TableStash(df.sparkSession)
+    within = Window.partitionBy("_part").orderBy("_id")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+
+    def over_edge(rows: DataFrame, value: str) -> DataFrame:
+        # ranks fall, so the last value of all earlier parts is their smallest
+        lows = rows.groupBy("_part").agg(F.min(value).alias("_low"))
+        return rows.join(F.broadcast(lows.select("_part", F.min("_low").over(earlier).alias("_edge"))), "_part")
+
+    placed = df.orderBy(F.col(rank).desc(), F.col(page).asc()).withColumn("_id", F.monotonically_increasing_id())
+    placed = stash.save(placed, "by_rank", []).withColumn("_part", F.shiftright("_id", _LOCAL_BITS))
+    before = F.coalesce(F.lag(rank).over(within), F.col("_edge"))
+    leads = before.isNull() | (before - F.col(rank) > F.abs(before) * TIE_GAP)
+    led = over_edge(placed, rank).withColumn("_lead", F.when(leads, F.col(rank))).drop("_edge")
+    led = over_edge(stash.save(led, "leads", []), "_lead")
+    leader = F.min("_lead").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return led.withColumn("tied_rank", F.coalesce(leader, F.col("_edge"))).drop("_id", "_part", "_lead", "_edge")
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, position: str = "position") -> DataFrame:

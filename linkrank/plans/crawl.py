@@ -22,7 +22,7 @@ from linkrank.functions.text import state_line
 from linkrank.operators import graph as G
 from linkrank.operators.approx import heavy_in_degree, rank_quantiles, walk_ranks
 from linkrank.operators.hubs import hub_link_stats, hub_restart_ranks, two_hop_reach
-from linkrank.operators.ordering import rank_order, top_k, top_k_per_group, with_positions
+from linkrank.operators.ordering import rank_order, top_k, top_k_per_group, with_positions, with_ties
 from linkrank.operators.pagerank import RankResult, pagerank
 from linkrank.sources.crawl import read_crawl_table
 from linkrank.sources.sinks import metric_line, summary_report, top_rank_lines
@@ -231,7 +231,7 @@ def rank_mass_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best pages with their ranks and 8-decimal rank text."""
-    top = top_k(rank_crawl(spark, data_dir), rank_order(), TOP_K)
+    top = top_k(with_ties(rank_crawl(spark, data_dir)), rank_order(), TOP_K)
     return top_rank_lines(top).join(top, "position").select(
         "position", "page", "rank", F.regexp_extract("line", r"\t(.*)$", 1).alias("rank_text")
     )
@@ -239,12 +239,12 @@ def top_ten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ten_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten report lines ``page TAB rank``, best first."""
-    return top_rank_lines(top_k(rank_crawl(spark, data_dir), rank_order(), TOP_K))
+    return top_rank_lines(top_k(with_ties(rank_crawl(spark, data_dir)), rank_order(), TOP_K))
 
 
 def sorted_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages with their 1-based place in falling rank order."""
-    return with_positions(rank_crawl(spark, data_dir).select("page", "rank"), rank_order()).select(
+    return with_positions(with_ties(rank_crawl(spark, data_dir).select("page", "rank")), rank_order()).select(
         "position", "page", "rank"
     )
 
@@ -252,7 +252,7 @@ def sorted_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_ranked_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best pages whose kept line lies in each crawl file."""
     g = crawl_graph(spark, data_dir)
-    ranks = pagerank(g.rank_graph()).ranks.select("page", "rank")
+    ranks = with_ties(pagerank(g.rank_graph()).ranks.select("page", "rank"))
     placed = g.kept.select("page", "file_name").join(ranks, "page")
     return top_k_per_group(placed, ["file_name"], rank_order(), 3, salt_of=F.pmod(F.xxhash64("page"), F.lit(64))).select(
         "file_name", "position", "page", "rank"

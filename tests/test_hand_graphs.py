@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import plain_decimal, truncated_fixed
 from linkrank.operators import graph as G
-from linkrank.operators.ordering import rank_order, top_k, with_positions
+from linkrank.operators.ordering import rank_order, top_k, with_positions, with_ties
 from linkrank.operators.pagerank import RankGraph, pagerank
 from linkrank.plans.run import OverlappingPathsError, run_ranking
 from linkrank.sources.crawl import read_crawl_text
@@ -109,12 +109,23 @@ def test_numeric_order_ties_by_page_and_positions(spark):
         [("e", 6.0), ("d", 9.5), ("c", 11.0), ("b", 12.0), ("a", 30.0), ("z", 0.15), ("y", 0.15 + 1e-16)],
         "page string, rank double",
     )
-    top = [r.page for r in top_k(df, rank_order(), 10).orderBy("position").collect()]
+    top = [r.page for r in top_k(with_ties(df), rank_order(), 10).orderBy("position").collect()]
     assert top == ["a", "b", "c", "d", "e", "y", "z"]
-    pos = {r.page: r.position for r in with_positions(df.repartition(3), rank_order()).collect()}
+    pos = {r.page: r.position for r in with_positions(with_ties(df.repartition(3)), rank_order()).collect()}
     assert pos == {"a": 1, "b": 2, "c": 3, "d": 4, "e": 5, "y": 6, "z": 7}
 
 
+def test_ranks_tie_by_the_gap_between_neighbours(spark):
+    near, far = 1.2345678905, 0.5
+    ranks = [("b", near * (1 + 1e-12)), ("a", near * (1 - 1e-12)), ("d", far * (1 + 3e-9)), ("c", far)]
+    ranks += [(f"z{i:03}", 0.15 * (1 + i % 7 * 1e-12)) for i in range(300)]
+    df = spark.createDataFrame(ranks, "page string, rank double").repartition(5)
+    rows = sorted(with_positions(with_ties(df), rank_order()).collect(), key=lambda r: r.position)
+    assert [r.page for r in rows] == ["a", "b", "d", "c", *(f"z{i:03}" for i in range(300))]
+    assert [r.position for r in rows] == list(range(1, 305))
+    assert with_ties(df.where("rank is null")).collect() == []
+
+
 def test_groups_stop_on_their_own(spark):
     g = G.build_graph(lines_df(spark, TINY)).rank_graph()
     single = ranks_of(pagerank(g))

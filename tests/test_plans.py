@@ -8,7 +8,7 @@ import re
 import pytest
 
 from linkrank.operators import graph as G
-from linkrank.operators.ordering import rank_order, top_k
+from linkrank.operators.ordering import rank_order, top_k, with_ties
 from linkrank.operators.pagerank import pagerank
 from linkrank.plans import crawl as C
 from linkrank.plans import events as EV
@@ -62,7 +62,7 @@ def test_grouped_rounds_also_shuffle_once(spark, sf_small, round_plans, no_auto_
 
 def test_top_k_is_take_ordered(spark, sf_small):
     ranks = C.rank_crawl(spark, sf_small)
-    assert "TakeOrderedAndProject" in _plan(top_k(ranks, rank_order(), 10))
+    assert "TakeOrderedAndProject" in _plan(top_k(with_ties(ranks), rank_order(), 10))
 
 
 def test_no_python_udfs(spark, sf_small):
