@@ -24,8 +24,9 @@ from linkrank.operators.approx import heavy_in_degree, rank_quantiles, walk_rank
 from linkrank.operators.hubs import hub_link_stats, hub_restart_ranks, two_hop_reach
 from linkrank.operators.ordering import rank_order, top_k, top_k_per_group, with_positions, with_ties
 from linkrank.operators.pagerank import RankResult, pagerank
+from linkrank.session import job_folder
 from linkrank.sources.crawl import read_crawl_table
-from linkrank.sources.sinks import metric_line, summary_report, top_rank_lines
+from linkrank.sources.sinks import metric_line, summary_report, top_rank_lines, write_rows
 
 TOP_K = 10
 log = logging.getLogger(__name__)
@@ -64,9 +65,12 @@ def parse_crawl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.parse_lines(crawl_lines(spark, data_dir))
 
 
-def quarantine_crawl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines the ranking graph does not use, with the reason."""
-    return G.quarantined_lines(crawl_lines(spark, data_dir))
+def quarantine_crawl_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Lines the ranking graph does not use, with the reason, written to a folder of their own.
+
+    The Parquet folder is ``out`` or a new one under the checkpoint folder.
+    """
+    return write_rows(G.quarantined_lines(crawl_lines(spark, data_dir)), out or job_folder(spark, "quarantined-lines"))
 
 
 def duplicate_page_lines(spark: SparkSession, data_dir: str) -> DataFrame:

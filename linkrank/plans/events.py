@@ -15,7 +15,8 @@ from linkrank.operators.graph import CrawlGraph
 from linkrank.operators.ordering import top_k
 from linkrank.operators.pagerank import RankResult, pagerank
 from linkrank.plans.crawl import crawl_graph
-from linkrank.session import TableStash
+from linkrank.session import TableStash, job_folder
+from linkrank.sources.sinks import write_rows
 
 
 def link_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +41,12 @@ def dedupe_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.dedupe_events(link_events(spark, data_dir))
 
 
-def link_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations that cannot be applied, with the reason."""
-    return E.quarantine_events(link_events(spark, data_dir))
+def link_event_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Observations that cannot be applied, with the reason, written to a folder of their own.
+
+    The Parquet folder is ``out`` or a new one under the checkpoint folder.
+    """
+    return write_rows(E.quarantine_events(link_events(spark, data_dir)), out or job_folder(spark, "quarantined-events"))
 
 
 def apply_link_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.plans.crawl import crawl_graph
 from linkrank.operators.events import base_links
+from linkrank.session import job_folder
 from linkrank.streaming import jobs as J
 from linkrank.streaming.pagerank import IncrementalRanker
 
@@ -27,35 +28,35 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations streamed to an append-only table, each event exactly once."""
-    folder = J.job_folder(spark, "dedupe")
+    folder = job_folder(spark, "stream-dedupe")
     J.run_to_end(J.start_dedupe(_stream(spark, data_dir), f"{folder}/out", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/out")
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid observations that arrived more than six hours late, collected from the stream."""
-    folder = J.job_folder(spark, "late")
+    folder = job_folder(spark, "stream-late")
     J.run_to_end(J.start_late_events(_stream(spark, data_dir), f"{folder}/out", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/out")
 
 
 def stream_hourly_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds and drops per UTC hour of event time, events up to six hours late accepted."""
-    folder = J.job_folder(spark, "hourly")
+    folder = job_folder(spark, "stream-hourly")
     J.run_to_end(J.start_hourly_counts(_stream(spark, data_dir), f"{folder}/out", f"{folder}/checkpoint"))
     return J.read_hourly_counts(spark, f"{folder}/out")
 
 
 def stream_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running adds, drops and net per target, kept in streaming state."""
-    folder = J.job_folder(spark, "targets")
+    folder = job_folder(spark, "stream-targets")
     J.run_to_end(J.start_target_counts(_stream(spark, data_dir), f"{folder}/out", f"{folder}/checkpoint"))
     return J.read_target_counts(spark, f"{folder}/out")
 
 
 def stream_upsert_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table kept current by upserting streamed observations."""
-    folder = J.job_folder(spark, "links")
+    folder = job_folder(spark, "stream-links")
     J.run_to_end(J.start_link_upserts(_stream(spark, data_dir), f"{folder}/table", f"{folder}/checkpoint"))
     base = base_links(crawl_graph(spark, data_dir))
     return J.read_link_table(spark, f"{folder}/table", base)
@@ -63,7 +64,7 @@ def stream_upsert_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_pagerank_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks kept current per micro-batch, each batch starting from the previous ranks."""
-    folder = J.job_folder(spark, "ranks")
+    folder = job_folder(spark, "stream-ranks")
     ranker = IncrementalRanker(spark, crawl_graph(spark, data_dir), folder)
     J.run_to_end(ranker.start(_stream(spark, data_dir)))
     return ranker.current_ranks()

@@ -35,6 +35,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's output under the session's checkpoint root."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to co-partition loop state."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

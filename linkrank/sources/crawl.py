@@ -5,7 +5,7 @@ Both readers return ``file_name string, byte_offset bigint, line string``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,19 +17,14 @@ def read_crawl_table(spark: SparkSession, path: str) -> DataFrame:
 def read_crawl_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Adjacency-list text files: a file, a folder of part files, or several.
 
-    ``byte_offset`` orders the lines of a file: each input split starts at its
-    block offset and numbers its own lines, so the window behind it never
-    spans more than one split (bounded by ``spark.sql.files.maxPartitionBytes``).
+    ``byte_offset`` orders the lines of a file, but is no exact position: it is twice the
+    start of the line's input split plus the number of lines that its task read before.
+    A task reads no more bytes, hence no more lines, than lie between two splits, so lines
+    of a later split always come later, and no line has to be moved to be numbered.
     """
-    raw = spark.read.text(paths).select(
+    lines_before = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
+        (F.col("_metadata.file_block_start") * 2 + lines_before).alias("byte_offset"),
         F.col("value").alias("line"),
     )
-    split = Window.partitionBy("file_name", "_block").orderBy("_seq")
-    return raw.select(
-        "file_name",
-        (F.col("_block") * 2 + F.row_number().over(split) - 1).cast("long").alias("byte_offset"),
-        "line",
-    )

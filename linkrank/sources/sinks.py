@@ -1,6 +1,6 @@
 """Text outputs in the layouts other tools read back.
 
-Every writer takes a DataFrame with a ``line`` (or one-row ``report``) column
+Every text writer takes a DataFrame with a ``line`` (or one-row ``report``) column
 and a folder; ``mode`` is passed to Spark's writer, so an existing folder is
 only replaced when the caller asks for ``"overwrite"``.
 """
@@ -18,6 +18,12 @@ def write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.select("line").write.mode(mode).text(path)
 
 
+def write_rows(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write all rows as Parquet and return them read back."""
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_ordered_lines(df: DataFrame, order: str, path: str, mode: str = "errorifexists") -> None:
     """Write a small, already-limited result as one text file in ``order``."""
     df.coalesce(1).sortWithinPartitions(order).select("line").write.mode(mode).text(path)

@@ -18,8 +18,6 @@ the batch-style entry points consume a whole table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -27,8 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.functions.events import LATE_AFTER_SECONDS, is_valid, lateness_seconds
 from linkrank.operators.events import EVENT_COLUMNS, apply_decisions
-from linkrank.session import ensure_checkpoint_dir
-
 
 
 def _late() -> F.Column:
@@ -52,12 +48,6 @@ def event_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path).select(*EVENT_COLUMNS)
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's output and checkpoint under the session's checkpoint root."""
-    root = ensure_checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/stream-{name}-{uuid.uuid4().hex}"
-
-
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -76,7 +66,9 @@ def read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All change rows with their ``batch`` number (empty before the first batch)."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no finished batch in it
+            raise
         return spark.createDataFrame([], f"{schema}, batch int")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.approx import heavy_in_degree
 from linkrank.operators.graph import UndeclaredTargetsError
+from linkrank.plans import crawl, events
 from linkrank.plans.run import OverlappingPathsError, resume_ranking, run_ranking
 from linkrank.session import TableStash
 
@@ -61,3 +62,9 @@ def test_stopped_run_resumes_from_its_own_rounds(spark, scratch):
     assert spark.read.text(f"{scratch}/work/squarevalue{last}").count() == 1
     again = resume_ranking(spark, f"{scratch}/work", threshold=1e-6)
     assert {r.page: (r.iterations, r.resumed_from) for r in again.collect()} == dict.fromkeys(rows, (last, last))
+
+
+def test_quarantined_rows_are_written_apart(spark, sf_small, tmp_path):
+    for job, name in ((crawl.quarantine_crawl_lines, "lines"), (events.link_event_quarantine, "events")):
+        rows = job(spark, sf_small, out=f"{tmp_path}/{name}")
+        assert 0 < rows.count() == spark.read.parquet(f"{tmp_path}/{name}").count()
