@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.buckets import deal_blocks
@@ -31,6 +31,8 @@ ORDERS, KEPT = 14, 3
 SAMPLE, MARGIN = 64, 0.2
 #: Documents of a bucket that are compared in one task; larger buckets take one task for each pair of blocks.
 BLOCK = 512
+#: Finds a character that is not white space.
+WORD = r"(?U)[^\s\x1c-\x1f]"
 EDGES = ".,;:!?\"'()[]{}«»„“”‚‘’…-–—*"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.default_rng(8).integers(1, 2**63, ORDERS + KEPT + WORDS, dtype=np.uint64) | np.uint64(1)
@@ -168,52 +170,71 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     or through others) and kept (whether the document is that one).  Documents link if
     an alignment matches at least ``similarity`` of their five-word runs.  Texts that are
     null or have no words stay alone; rows without an id are passed over; rows that repeat an
-    id with different texts are one document, which one of the texts stands for.  Other
-    columns are ignored.
+    id with different texts are each grouped by their own text.  Other columns are ignored.
+    """
+    rows, classes = _grouped_texts(docs.where("doc_id is not null"), similarity)
+    heads = classes.select(F.col("class_id").alias("group"), F.col("id").alias("group_id"))
+    found = rows.join(classes.select("k1", "k2", "group"), ["k1", "k2"], "left").join(heads, "group", "left")
+    found = found.select(F.col("id").alias("doc_id"), F.coalesce("group_id", "id").alias("group_id"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+
+
+def _row_key() -> list[Column]:
+    """Whether a row lacks an id, its id, and two hashes of its text."""
+    text = F.coalesce("text", F.lit(""))
+    no_id = F.col("doc_id").isNull().cast("bigint").alias("no_id")
+    return [no_id, F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id"), F.xxhash64(text).alias("k1"), F.crc32(text).alias("k2")]
 
-    Equal texts are compared once.  In each bucket every document is first compared with
-    the bucket's first one; only documents that are then still in different groups are
+
+def _grouped_texts(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The key and number of runs of every row, and the distinct texts that have words.
+
+    A text has a ``class_id``, the smallest key of its rows (those without an id come last)
+    and its ``group``, the smallest class_id among all texts linked to it.  Class ids
+    rise with the keys.
+
+    Equal texts are compared once.  In each bucket every text is first compared with
+    the bucket's first one; only texts that are then still in different groups are
     compared with each other, inside the tasks, until their groups are joined or no pair
     is left.  No list of pairs is made and no link between groups is lost.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.where("doc_id is not null").select("doc_id", text.alias("text"), F.xxhash64(text).alias("k1"), F.crc32(text).alias("k2"))
-    schema = "doc_id bigint, k1 bigint, k2 bigint, size int, keys array<bigint>, sample binary"
+    key = ["no_id", "id", "k1", "k2"]
+    rows = docs.select(*_row_key(), F.coalesce("text", F.lit("")).alias("text"))
+    schema = "no_id bigint, id bigint, k1 bigint, k2 bigint, size int, keys array<bigint>, sample binary"
     sketches = written(rows.mapInPandas(_sketch, schema))
-    first = F.min(F.struct("doc_id", "size", "keys", "sample")).alias("first")
-    classes = written(sketches.where("size > 0").groupBy("k1", "k2").agg(first).select("k1", "k2", "first.*"))
-    buckets = classes.select("doc_id", F.explode("keys").alias("key"))
-    heads = buckets.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
-    buckets = written(buckets.join(heads, "key").select("key", "head", "doc_id"))
-    several = buckets.select("doc_id").distinct()
-    texts = written(rows.join(classes.select("doc_id", "k1", "k2").join(several, "doc_id", "left_semi"), ["doc_id", "k1", "k2"], "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"]))
-    samples = classes.select("doc_id", "sample", "size").dropDuplicates(["doc_id"])
+    first = F.min(F.struct("no_id", "id", "size", "keys", "sample")).alias("first")
+    classes = sketches.where("size > 0").groupBy("k1", "k2").agg(first).select("k1", "k2", "first.*")
+    classes = written(classes.orderBy(*key).withColumn("class_id", F.monotonically_increasing_id()))
+    buckets = classes.select("class_id", F.explode("keys").alias("key"))
+    heads = buckets.groupBy("key").agg(F.min("class_id").alias("head"), F.max("class_id").alias("last")).where("head < last")
+    buckets = written(buckets.join(heads, "key").select("key", "head", "class_id"))
+    several = classes.select("class_id", *key).join(buckets.select("class_id").distinct(), "class_id", "left_semi")
+    texts = written(rows.join(several, key).select("class_id", "text").dropDuplicates(["class_id"]))
+    samples = classes.select("class_id", "sample", "size")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        a, b = (samples.select(F.col("doc_id").alias(x), F.col("sample").alias(f"{x}_sample"), F.col("size").alias(f"{x}_size")) for x in "ab")
+        a, b = (samples.select(F.col("class_id").alias(x), F.col("sample").alias(f"{x}_sample"), F.col("size").alias(f"{x}_size")) for x in "ab")
         sized = pairs.join(a, "a").join(b, "b").where(F.least("a_size", "b_size") >= similarity * F.greatest("a_size", "b_size"))
         likely = sized.where(_maybe_alike(similarity)("a_sample", "b_sample")).select("a", "b")
-        sides = likely.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id")).join(texts, "doc_id")
+        sides = likely.select("a", "b", F.explode(F.array("a", "b")).alias("class_id")).join(texts, "class_id")
         sides = sides.repartition(shuffle_partitions(docs.sparkSession), "a", "b").sortWithinPartitions("a", "b")
         return written(sides.select("a", "b", "text").mapInPandas(_verify(similarity), "a bigint, b bigint"))
 
-    stars = buckets.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = buckets.where("class_id <> head").select(F.col("head").alias("a"), F.col("class_id").alias("b")).distinct()
     links = linked(stars)
     groups = connected_components(links)
-    apart = _still_apart(buckets, groups).join(classes.select("doc_id", "keys").dropDuplicates(["doc_id"]), "doc_id").join(texts, "doc_id")
-    apart = deal_blocks(apart.withColumnRenamed("doc_id", "class_id").withColumnRenamed("key", "meet"), BLOCK)
+    apart = _still_apart(buckets, groups).join(classes.select("class_id", "keys"), "class_id").join(texts, "class_id")
+    apart = deal_blocks(apart.withColumnRenamed("key", "meet"), BLOCK)
     links = links.union(written(apart.mapInPandas(_join_groups(similarity), "a bigint, b bigint")))
     groups = connected_components(links).withColumnRenamed("node", "class_id")
-    classes = classes.select("k1", "k2", F.col("doc_id").alias("class_id")).join(groups, "class_id", "left")
-    found = sketches.select("doc_id", "k1", "k2").join(classes, ["k1", "k2"], "left")
-    found = found.select("doc_id", F.coalesce("component", "class_id", "doc_id").alias("group_id"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+    classes = classes.select("class_id", *key).join(groups, "class_id", "left")
+    return sketches.select(*key, "size"), classes.select("class_id", *key, F.coalesce("component", "class_id").alias("group"))
 
 
 def _still_apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of the buckets that hold documents of several groups, with the group of each."""
-    own = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    own = written(own.select("key", "doc_id", F.coalesce("component", "doc_id").alias("of")))
+    """Rows of the buckets that hold texts of several groups, with the group of each."""
+    own = buckets.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
+    own = written(own.select("key", "class_id", F.coalesce("component", "class_id").alias("of")))
     mixed = own.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("key")
     return own.join(mixed, "key", "left_semi")
 
@@ -264,9 +285,19 @@ def _join_groups(least: float):
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id.
+    """Keep one row of each group of near copies, the one with the smallest id.
 
-    Documents without an id stay; of rows that repeat a kept id, all stay.
+    Rows without an id take part and come after all others.  Of rows that repeat both id
+    and text one stays; rows that repeat an id with different texts are judged by their
+    texts.  Rows without an id and without words have nothing to compare, so all stay.
     """
-    dropped = near_copies(docs, similarity).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    key = ["no_id", "id", "k1", "k2"]
+    rows, classes = _grouped_texts(docs, similarity)
+    heads = classes.where("group = class_id").select("k1", "k2", F.struct("no_id", "id").alias("head"))
+    copies = rows.where("size > 0").join(heads, ["k1", "k2"], "left")
+    copies = copies.where(F.col("head").isNull() | (F.col("head.no_id") != F.col("no_id")) | (F.col("head.id") != F.col("id")))
+    no_id, *rest = _row_key()
+    empty = F.col("doc_id").isNull() & ~F.coalesce("text", F.lit("")).rlike(WORD)
+    no_id = F.when(empty, F.monotonically_increasing_id() + 2).otherwise(no_id).alias("no_id")
+    single = docs.select(F.struct("*").alias("doc"), no_id, *rest).dropDuplicates(key)
+    return single.join(copies.select(*key).distinct(), key, "left_anti").select("doc.*")

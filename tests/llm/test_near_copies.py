@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from linkrank.llm import near_copies as nc
 from linkrank.llm.near_copies import aligned_similarity, drop_near_copies, labelled_runs
@@ -50,6 +51,27 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, *sorted(set(want.values()))]
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Ids that are null or repeated do not decide which texts stay."""
+    a, b, c, d = (" ".join(random.Random(i).choices(WORDS, k=80)) for i in range(4))
+    near = a + " more"
+    rows = [(1, a), (1, a), (2, near), (2, b), (None, b), (None, c), (None, c), (None, near), (3, d), (3, d + " end"), (4, ""), (4, ""), (None, " "), (None, " "), (None, None)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, id string")
+    got = drop_near_copies(docs)
+    assert got.columns == docs.columns
+    got = [(r.doc_id, r.text) for r in got.collect()]
+    (third,) = {(3, d), (3, d + " end")} & set(got)
+    want = [(1, a), (2, b), (None, c), third, (4, ""), (None, " "), (None, " "), (None, None)]
+    assert sorted(map(str, got)) == sorted(map(str, want))
+    assert {(r.doc_id, r.group_id) for r in nc.near_copies(docs).collect()} == {(1, 1), (2, 1), (2, 2), (3, 3), (4, 4)}
+
+
+def test_white_space_is_no_word(spark):
+    signs = [chr(i) for i in range(0x3100) if chr(i).isspace()] + ["a", "\u200b", "\u180e", "ß"]
+    rows = spark.createDataFrame([(x,) for x in signs], "text string").select("text", F.col("text").rlike(nc.WORD).alias("word")).collect()
+    assert [r.text for r in rows if r.word] == signs[-4:]
+
+
 def test_alignment_sees_order():
     rnd = random.Random(5)
     words = rnd.choices(WORDS, k=400)
