@@ -13,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.cells import written
 from linkrank.session import shuffle_partitions
 
 MARKUP = re.compile(
@@ -151,10 +153,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: page_id, url, text and n_chars.
 
     Pages are dealt in the order of host and path to ranges of about equal size, split
-    inside large hosts; the pages at the edge of a range also go to its neighbours.  A
-    null html is an empty page, a null url belongs to the host without a name, and
-    a copy of a page is never its partner.  Repeated rows are kept; other columns are
-    ignored.  A page alone on its host keeps all lines outside its frame.
+    inside large hosts; each range also gets the nearest pages outside it that differ from
+    the ones at its edges.  A null html is an empty page, a null url belongs to the host
+    without a name.  Pages in a row with equal lines count as one, so each of them meets the
+    nearest page that differs.  Repeated rows are kept; other columns are ignored.  A page
+    alone on its host, or among copies only, keeps all lines outside its frame.
     """
     spark = pages.sparkSession
     host, path = _place("url")
@@ -165,8 +168,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     sample = rows.select("key").orderBy(F.xxhash64("key")).limit(20 * ranges).distinct().orderBy("key").collect()
     cuts = [r.key for r in sample[20::20]]
     rows = rows.withColumn("range", _range_of(F.col("key"), cuts))
-    edges = sorted(rows.groupBy("range").agg(F.min("key").alias("low"), F.max("key").alias("high")).collect())
-    guests = [(tuple(b.low), a.range) for a, b in zip(edges, edges[1:])] + [(tuple(a.high), b.range) for a, b in zip(edges, edges[1:])]
+    guests = _edge_guests(rows)
     kind = "key struct<host:string,path:string,page_id:bigint>, guest_of int"
     guests = spark.createDataFrame(guests, kind).groupBy("key").agg(F.collect_set("guest_of").alias("guest_of"))
     guests = guests.select(F.struct("key.host", "key.path", F.coalesce("key.page_id", F.lit(-(2**63))).alias("id")).alias("k"), "guest_of")
@@ -181,6 +183,38 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return dealt.mapInPandas(_with_neighbours, "page_id bigint, url string, text string").withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _edge_guests(rows: DataFrame) -> list[tuple]:
+    """Keys of pages that a range needs from others, each with the number of that range.
+
+    They are the last page before the range that differs from its first one, and the
+    first page after it that differs from its last one.
+    """
+
+    def look(hosts: pd.Series, pages: pd.Series) -> pd.Series:
+        texts = (repr((host, [line.text for line in page_lines(html)])) for host, html in zip(hosts, pages))
+        return pd.Series([int.from_bytes(blake2b(x.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True) for x in texts])
+
+    looks = written(rows.select("range", "key", F.pandas_udf(look, "bigint")("key.host", "html").alias("look")))
+    ends = looks.groupBy("range").agg(F.min(F.struct("key", "look")).alias("low"), F.max(F.struct("key", "look")).alias("high"))
+    inner = looks.join(F.broadcast(ends), "range").groupBy("range", "low", "high")
+    second, last_but_one = (F.when(F.col("look") != F.col(f"{end}.look"), F.col("key")) for end in ("low", "high"))
+    inner = inner.agg(F.min(second).alias("second"), F.max(last_but_one).alias("last_but_one"))
+    edges = sorted(inner.collect(), key=lambda e: e.range)
+    guests = []
+    for order, near, far, next_one in ((edges, "high", "low", "last_but_one"), (edges[::-1], "low", "high", "second")):
+        before = found = None  # the range before in this order, and what the one before that offers to it
+        for edge in order:
+            if before:
+                if before[near].look != edge[far].look:
+                    found = before[near].key
+                elif before[next_one]:
+                    found = before[next_one]
+                if found:
+                    guests.append((tuple(found), edge.range))
+            before = edge
+    return guests
+
+
 def _range_of(key: Column, cuts: list) -> Column:
     """How many cuts are not above the key, by a search in two levels."""
     def text(k):
@@ -198,22 +232,29 @@ def _range_of(key: Column, cuts: list) -> Column:
 
 
 def _with_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Give each page the pages before and after it in its range, nearest path first."""
-    before = page = None
-
-    def result(page, neighbours) -> list[tuple]:
-        if page is None or page["guest"]:
-            return []
-        near = [n for n in neighbours if n and n["range"] == page["range"] and n["host"] == page["host"]]
-        near.sort(key=lambda n: -_common(n["path"], page["path"]))
-        page_id = None if pd.isna(page["page_id"]) else int(page["page_id"])
-        return [(page_id, page["url"], main_text(page["lines"], [n["lines"] for n in near]))]
+    """Give each page the nearest pages before and after it in its range that differ, nearest path first."""
+    before, run, lines = None, [], []  # a page with its lines; the pages in a row that have these lines
+
+    def results(after: tuple | None) -> Iterator[tuple]:
+        texts = {}
+        for page in run:
+            if page["guest"]:
+                continue
+            near = [n for n in (before, after) if n and n[0]["range"] == page["range"] and n[0]["host"] == page["host"]]
+            near.sort(key=lambda n: -_common(n[0]["path"], page["path"]))
+            case = id(page["lines"]), id(near[0]) if near else None
+            if case not in texts:
+                texts[case] = main_text(page["lines"], [n[1] for n in near])
+            yield None if pd.isna(page["page_id"]) else int(page["page_id"]), page["url"], texts[case]
 
     for batch in batches:
         out = []
         for row in batch.to_dict("records"):
-            row["lines"] = page_lines(row.pop("html"))
-            out += result(page, (before, row))
-            before, page = page, row
+            own = page_lines(row.pop("html"))
+            if run and (run[-1]["range"], run[-1]["host"]) == (row["range"], row["host"]) and [x.text for x in lines] == [x.text for x in own]:
+                run.append(row | {"lines": lines if own == lines else own})
+                continue
+            out += results((row, own))
+            before, run, lines = (run[-1], lines) if run else None, [row | {"lines": own}], own
         yield pd.DataFrame(out, columns=["page_id", "url", "text"])
-    yield pd.DataFrame(result(page, (before,)), columns=["page_id", "url", "text"])
+    yield pd.DataFrame(results(None), columns=["page_id", "url", "text"])

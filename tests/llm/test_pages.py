@@ -67,5 +67,19 @@ def test_frame_lines_go_by_the_nearest_page(spark, parts):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+@pytest.mark.parametrize("parts", [1, 8])
+def test_copies_in_a_row_meet_the_nearest_page_that_differs(spark, parts):
+    rows = [(i, f"http://host.example/{i:03}", f"<div>Site</div><p>{'Copy' if 5 <= i < 75 else f'Text {i}'}") for i in range(80)]
+    rows += [(100 + i, f"http://copies.example/{i}", "<div>Site</div><p>Same") for i in range(3)]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        got = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want = {i: "Copy" if 5 <= i < 75 else f"Text {i}" for i in range(80)} | dict.fromkeys(range(100, 103), "Site Same")
+    assert {r.page_id: r.text for r in got} == want and len(got) == len(rows)
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
