@@ -26,14 +26,17 @@ from linkrank.session import shuffle_partitions
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|textarea|select|iframe|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>|<[a-z][^>]*>",
     re.S | re.I,
 )
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements whose content is no text of the page, if they have an end tag.
+HIDDEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("noscript", "template", "svg", "select", "iframe", "title")}
 #: Elements that may lack an end tag or have none; they hold no other elements for our purpose.
-LOOSE = set("area base br col dd dt embed hr img input li link meta option p source td th tr track wbr".split())
+#: A head ends at the first element that cannot stand in it, and those that can have no text to keep.
+LOOSE = set("area base br col dd dt embed head hr img input li link meta option p source td th tr track wbr".split())
 MAIN = {"article", "main"}
 FRAME = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
 FRAME_ROLE = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
@@ -54,6 +57,7 @@ def page_lines(html: str) -> list[Line]:
     """Text lines of a page outside its frame, in order, with white space made single."""
     lines, held, open_tags, at = [], [], [], 0
     main = frame = 0
+    unclosed = set()  # hidden elements without a further end tag
 
     def end_line() -> None:
         text = " ".join(unescape("".join(held)).split())
@@ -61,11 +65,18 @@ def page_lines(html: str) -> list[Line]:
             lines.append(Line(text, main > 0))
         held.clear()
 
-    for tag in MARKUP.finditer(html):
+    while tag := MARKUP.search(html, at):
         if not frame:
             held.append(html[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
+        if name in HIDDEN and not tag[2]:
+            end = None if name in unclosed else HIDDEN[name].search(html, at)
+            if end:
+                at = end.end()
+            else:
+                unclosed.add(name)
+            continue
         if name == "br":
             held.append(" ")
         if not name or name in INLINE or name == "br":

@@ -35,6 +35,10 @@ def test_shared_lines_are_a_longest_common_subsequence():
         ("<article><header>kept</header>1 < 2 and 3 > 2</article>", "kept 1 < 2 and 3 > 2"),
         ('<article title="a > b">c<a href="unclosed>d</a></article>', "cd"),
         ('<div class="shadow address">kept</div>', "kept"),
+        ("<head><meta charset=utf-8><title>no</title><style>no</style><body><article>kept</article>", "kept"),
+        ('<head class="nav"><title>no</title><link href=x><p>kept', "kept"),
+        ("<article>a<svg>b<p>c</article>", "ab c"),
+        ("<p>a<script>no<p>no", "a"),
     ],
 )
 def test_markup(html, text):
