@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from linkrank.llm.cells import ordered_cells
 from linkrank.session import shuffle_partitions
 
-K, WINDOW = 32, 64
+#: Half of a text of 46 code points or more always shares a fingerprint with the whole.
+K, WINDOW = 8, 16
 #: A fingerprint is one 64-bit number: hash in the upper bits, position (modulo 2**26) in the lower.
 PLACE_BITS = np.uint64(26)
 PLACES = np.uint64(2**26 - 1)

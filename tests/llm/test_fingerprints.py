@@ -46,6 +46,13 @@ def test_shared_run_is_always_found():
         assert fp.likeness(fp.winnow(a), fp.winnow(b)) > 0
 
 
+def test_short_texts_are_recognised_by_their_half():
+    rnd = random.Random(4)
+    for n in [*range(46, 200)] * 3:
+        a, b = ("".join(rnd.choices(letters, k=n)) for letters in ("abcdefgh", "ijklmnop"))
+        assert fp.likeness(fp.winnow(a), fp.winnow(a[: n - n // 2] + b[: n // 2])) > 0
+
+
 def test_splice_over_a_ring_of_odd_documents(spark):
     rnd = random.Random(7)
     docs = [(i * 3, "".join(rnd.choices("abc déß", k=rnd.choice([0, 1, 50, 400, 3000]))), "x") for i in range(60)]
