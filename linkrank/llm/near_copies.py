@@ -8,6 +8,7 @@ agree on some of these hashes.  Candidates are then verified by a banded alignme
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -25,8 +26,8 @@ from linkrank.llm.tokens import runs, text_groups
 from linkrank.session import shuffle_partitions
 
 WORDS, SIMILARITY = 5, 0.8
-#: Random orders, and the runs kept from each.  A pair at similarity 0.8 is missed with a chance below 1 in 10,000.
-ORDERS, KEPT = 14, 3
+#: Runs kept from each random order, and the chance to miss a pair that is just similar enough.
+KEPT, MISSED = 3, 5e-5
 #: Smallest hashes carried to turn away pairs that are clearly less alike.
 SAMPLE, MARGIN = 64, 0.2
 #: Documents of a bucket that are compared in one task; larger buckets take one task for each pair of blocks.
@@ -35,7 +36,20 @@ BLOCK = 512
 WORD = r"(?U)[^\s\x1c-\x1f]"
 EDGES = ".,;:!?\"'()[]{}«»„“”‚‘’…-–—*"
 MIX = np.uint64(0x9E3779B97F4A7C15)
-FACTORS = np.random.default_rng(8).integers(1, 2**63, ORDERS + KEPT + WORDS, dtype=np.uint64) | np.uint64(1)
+
+
+def _factors(seed: int, n: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(1, 2**63, n, dtype=np.uint64) | np.uint64(1)
+
+
+FACTORS = _factors(9, KEPT + WORDS)
+
+
+def orders_for(similarity: float) -> int:
+    """Random orders that pairs of this similarity need to agree on one of them."""
+    if not 0 < similarity <= 1:
+        raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
+    return math.ceil(math.log(MISSED) / math.log1p(-min(similarity, 0.99) ** KEPT))
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -62,7 +76,7 @@ def labelled_runs(texts: list[str]) -> list[np.ndarray]:
         k = min(WORDS, len(own))
         h = np.zeros(len(own) - k + 1, np.uint64)
         for j in range(k):
-            h += own[j : len(own) - k + 1 + j] * FACTORS[ORDERS + KEPT + j]
+            h += own[j : len(own) - k + 1 + j] * FACTORS[KEPT + j]
         found.append(_mix(_number_copies(h)))
     return found
 
@@ -79,16 +93,16 @@ def _number_copies(h: np.ndarray) -> np.ndarray:
     return h + earlier * MIX
 
 
-def ordered_minima(own: np.ndarray) -> np.ndarray:
-    """One hash for each random order: its smallest runs, in the order of the text."""
+def ordered_minima(own: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """One hash for each random order, given by its factor: its smallest runs, in the order of the text."""
     kept, keys = min(KEPT, len(own)), []
     step = max(1, 2**20 // len(own))  # fewer orders at a time for very long texts
-    for i in range(0, ORDERS, step):
-        mixed = own * FACTORS[i : min(i + step, ORDERS), None]
+    for i in range(0, len(factors), step):
+        mixed = own * factors[i : i + step, None]
         least = np.argpartition(mixed, kept - 1, axis=1)[:, :kept]
         least.sort(axis=1)
-        keys.append((own[least] * FACTORS[ORDERS : ORDERS + kept]).sum(axis=1, dtype=np.uint64))
-    return _mix(np.concatenate(keys) + np.arange(ORDERS, dtype=np.uint64))
+        keys.append((own[least] * FACTORS[:kept]).sum(axis=1, dtype=np.uint64))
+    return _mix(np.concatenate(keys) + np.arange(len(factors), dtype=np.uint64))
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -115,16 +129,21 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return chain / (total - chain)
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = batch["text"].tolist()
-        for part in text_groups(texts):
-            found = batch.iloc[part].drop(columns="text")
-            own = labelled_runs(texts[part])
-            found["size"] = [len(h) for h in own]
-            found["keys"] = [ordered_minima(h).astype(np.int64) if len(h) else [] for h in own]
-            found["sample"] = [np.sort(np.partition(h, SAMPLE - 1)[:SAMPLE] if len(h) > SAMPLE else h).tobytes() for h in own]
-            yield found
+def _sketch(orders: int):
+    factors = _factors(8, orders)
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in text_groups(texts):
+                found = batch.iloc[part].drop(columns="text")
+                own = labelled_runs(texts[part])
+                found["size"] = [len(h) for h in own]
+                found["keys"] = [ordered_minima(h, factors).astype(np.int64) if len(h) else [] for h in own]
+                found["sample"] = [np.sort(np.partition(h, SAMPLE - 1)[:SAMPLE] if len(h) > SAMPLE else h).tobytes() for h in own]
+                yield found
+
+    return apply
 
 
 def _maybe_alike(least: float):
@@ -201,7 +220,7 @@ def _grouped_texts(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataF
     key = ["no_id", "id", "k1", "k2"]
     rows = docs.select(*_row_key(), F.coalesce("text", F.lit("")).alias("text"))
     schema = "no_id bigint, id bigint, k1 bigint, k2 bigint, size int, keys array<bigint>, sample binary"
-    sketches = written(rows.mapInPandas(_sketch, schema))
+    sketches = written(rows.mapInPandas(_sketch(orders_for(similarity)), schema))
     first = F.min(F.struct("no_id", "id", "size", "keys", "sample")).alias("first")
     classes = sketches.where("size > 0").groupBy("k1", "k2").agg(first).select("k1", "k2", "first.*")
     classes = written(classes.orderBy(*key).withColumn("class_id", F.monotonically_increasing_id()))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from linkrank.llm import near_copies as nc
@@ -66,6 +67,18 @@ def test_one_row_of_each_group_stays(spark):
     assert {(r.doc_id, r.group_id) for r in nc.near_copies(docs).collect()} == {(1, 1), (2, 1), (2, 2), (3, 3), (4, 4)}
 
 
+@pytest.mark.parametrize("similarity", [0.4, 0.5, 0.6, 0.8])
+def test_pairs_of_any_similarity_become_candidates(similarity):
+    rnd = np.random.default_rng(6)
+    factors = nc._factors(8, nc.orders_for(similarity))
+    both = round(400 * similarity)
+    for _ in range(300):
+        runs = rnd.integers(0, 2**63, 400, dtype=np.uint64)
+        a, b = runs[: both + (400 - both) // 2], np.append(runs[:both], runs[both + (400 - both) // 2 :])
+        assert np.isin(nc.ordered_minima(a, factors), nc.ordered_minima(b, factors)).any()
+    assert nc.orders_for(0.8) == 14
+
+
 def test_white_space_is_no_word(spark):
     signs = [chr(i) for i in range(0x3100) if chr(i).isspace()] + ["a", "\u200b", "\u180e", "ß"]
     rows = spark.createDataFrame([(x,) for x in signs], "text string").select("text", F.col("text").rlike(nc.WORD).alias("word")).collect()
