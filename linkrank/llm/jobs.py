@@ -15,9 +15,12 @@ from linkrank.llm.packing import describe_pieces, pack_documents
 from linkrank.llm.pages import extract_main_text
 from linkrank.llm.personal_data import find_personal_data
 from linkrank.llm.quality import score_documents
+from linkrank.llm.ranked_search import rank_documents
 from linkrank.llm.sharding import shard_documents
 from linkrank.llm.token_files import read_token_files, write_token_files
 from linkrank.llm.tokens import vocabulary_path
+from linkrank.llm.web_archives import read_pages, write_archives
+from linkrank.llm.whitening import whiten
 from linkrank.llm.word_encoding import describe_ids, encode_documents
 from linkrank.session import ensure_checkpoint_dir
 
@@ -74,3 +77,20 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     return extract_main_text(table(spark, folder, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen main components of every embedding, uncorrelated and of unit variance."""
+    return whiten(table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the web pages to archives, equal ones once, and report what the archives hold."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
+    write_archives(table(spark, folder, "pages"), path)
+    return read_pages(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
