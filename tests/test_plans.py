@@ -26,10 +26,10 @@ def round_plans(monkeypatch):
     plans = {}
     original = TableStash.save
 
-    def save(self, df, name, by):
+    def save(self, df, name, by, **options):
         if name.startswith("state") and name != "state0":
             plans[name] = _plan(df)
-        return original(self, df, name, by)
+        return original(self, df, name, by, **options)
 
     monkeypatch.setattr(TableStash, "save", save)
     return plans
