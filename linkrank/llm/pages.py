@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -25,27 +25,30 @@ from linkrank.llm.cells import written
 from linkrank.session import shuffle_partitions
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"<!--.*?(?:-->|(?P<cut>\Z))"
+    r"|<(?P<raw>script|style|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|(?P<open>\Z))"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>|<[a-z][^>]*>",
     re.S | re.I,
 )
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Class names that say what a page has beside its text, such as has-sidebar, not what an element is.
+ABOUT = re.compile(r"(?:^|[_-])(?:has|with|without|no)[_-]", re.I)
 #: Elements whose content is no text of the page, if they have an end tag.
 HIDDEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("noscript", "template", "svg", "select", "iframe", "title")}
 #: Elements that may lack an end tag or have none; they hold no other elements for our purpose.
 #: A head ends at the first element that cannot stand in it, and those that can have no text to keep.
 LOOSE = set("area base br col dd dt embed head hr img input li link meta option p source td th tr track wbr".split())
 MAIN = {"article", "main"}
-FRAME = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
+FRAME = {"nav", "footer", "aside", "menu", "dialog", "button"}
 FRAME_ROLE = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-FRAME_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav|navbar|newsletter"
-    r"|notice|pagination|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
-)
+FRAME_NAMES = (
+    "ads? adverts? advertisement banner breadcrumbs? comments? cookies? consent disqus footer masthead menu nav navbar newsletter"
+    " notice pagination popup promo related share sharing sidebar social sponsored subscribe toolbar widget"
+).replace(" ", "|")
+FRAME_NAME = re.compile(FRAME_NAMES, re.I)
+FRAME_PART = re.compile(rf"(?:^|[_-])(?:{FRAME_NAMES})(?:$|[_-])", re.I)
 
 
 class Line(NamedTuple):
@@ -53,24 +56,39 @@ class Line(NamedTuple):
     main: bool
 
 
+def _length(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines)
+
+
 def page_lines(html: str) -> list[Line]:
-    """Text lines of a page outside its frame, in order, with white space made single."""
-    lines, held, open_tags, at = [], [], [], 0
-    main = frame = 0
+    """Text lines of a page outside its frame, in order, with white space made single.
+
+    A form, or an element whose class only sounds like a frame, may be wrapped around the
+    whole page.  If the articles in such wrappers are longer than all other text, they are it.
+    """
+    lines, wrapped, held, open_tags, at = [], [], [], [], 0
+    count = dict.fromkeys(("main", "frame", "wrapper", "inner"), 0)
+    names = Counter()  # elements that are open
     unclosed = set()  # hidden elements without a further end tag
+    last = html.rfind(">") + 1  # no tag ends beyond it
 
     def end_line() -> None:
         text = " ".join(unescape("".join(held)).split())
-        if text:
-            lines.append(Line(text, main > 0))
+        if text and not count["wrapper"] and not count["inner"]:
+            lines.append(Line(text, count["main"] > 0))
+        elif text and count["main"] and not count["inner"]:
+            wrapped.append(Line(text, True))
         held.clear()
 
-    while tag := MARKUP.search(html, at):
-        if not frame:
+    while tag := MARKUP.search(html, at, last):
+        if not count["frame"]:
             held.append(html[at : tag.start()])
         at = tag.end()
-        name = (tag[3] or "").lower()
-        if name in HIDDEN and not tag[2]:
+        if tag["cut"] is not None or tag["open"] is not None:
+            at = len(html)
+            break
+        name = (tag["name"] or "").lower()
+        if name in HIDDEN and not tag["end"]:
             end = None if name in unclosed else HIDDEN[name].search(html, at)
             if end:
                 at = end.end()
@@ -84,31 +102,44 @@ def page_lines(html: str) -> list[Line]:
         end_line()
         if name in LOOSE:
             continue
-        if not tag[2]:
-            kind = "main" if name in MAIN else "frame" if _is_frame(name, tag[4], main > 0) else ""
-            if not tag[4].endswith("/"):
+        if not tag["end"]:
+            kind = "main" if name in MAIN else _frame_kind(name, tag["attributes"], count["main"] > 0)
+            if not tag["attributes"].endswith("/"):
                 open_tags.append((name, kind))
-                main, frame = main + (kind == "main"), frame + (kind == "frame")
-        elif any(name == n for n, _ in open_tags):
+                names[name] += 1
+                if kind:
+                    count[kind] += 1
+        elif names[name]:
             while open_tags:
-                last, kind = open_tags.pop()
-                main, frame = main - (kind == "main"), frame - (kind == "frame")
-                if last == name:
+                closed, kind = open_tags.pop()
+                names[closed] -= 1
+                if kind:
+                    count[kind] -= 1
+                if closed == name:
                     break
-    if not frame:
-        held.append(html[at:])
+    if not count["frame"]:
+        held.append(html[at:].partition("<!--")[0])
     end_line()
-    return lines
+    return wrapped if _length(wrapped) > _length(lines) else lines
 
 
-def _is_frame(name: str, attributes: str, in_article: bool) -> bool:
+def _frame_kind(name: str, attributes: str, in_article: bool) -> str:
+    """``frame`` for a part of the site's frame, ``wrapper`` (in an article ``inner``) for what may be one."""
     if name in FRAME or name == "header" and not in_article:
-        return True
+        return "frame"
+    found = "form" if name == "form" else ""
     for key, *value in ATTRIBUTE.findall(attributes):
         value = "".join(value)
-        if value.lower() in FRAME_ROLE if key.lower() == "role" else name != "body" and FRAME_NAME.search(value):
-            return True
-    return False
+        if key.lower() == "role":
+            if value.lower() in FRAME_ROLE:
+                return "frame"
+        elif name not in ("html", "body"):
+            for word in value.split():
+                if FRAME_NAME.fullmatch(word):
+                    return "frame"
+                if FRAME_PART.search(word) and not ABOUT.search(word):
+                    found = word
+    return found and ("inner" if in_article else "wrapper")
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:

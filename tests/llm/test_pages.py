@@ -1,6 +1,7 @@
 """Page text on small made-up pages."""
 
 import random
+import time
 
 import pytest
 
@@ -87,3 +88,27 @@ def test_copies_in_a_row_meet_the_nearest_page_that_differs(spark, parts):
 
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="content has-sidebar"><article>text</article></div>',
+        '<html class="js nav-fixed"><body class="menu-open"><article>text</article>',
+        '<div id="page-with-banner"><nav>menu</nav><article>text</article></div>',
+        '<form id="whole"><header>site</header><article>text<form>search</form></article></form><p>c</p>',
+        '<article>text</article><div class="sidebar"><article>a teaser that is longer</article></div>',
+        '<div>text</div><aside><article>teaser</article></aside><div class="related-posts"><article>see</article></div>',
+        "<p>text</p><script>open('x')",
+        "<p>text</p><!-- never closed",
+    ],
+)
+def test_wrappers_do_not_hide_the_text(html):
+    assert main_text(page_lines(html), []) == "text"
+
+
+def test_broken_markup_takes_little_time():
+    start = time.process_time()
+    for part in ("<a ", "<div>", "<script>", "<!--", "<a '", "</p>"):
+        page_lines("<p>x</p>" + part * 20_000)
+    assert time.process_time() - start < 5
