@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from linkrank.llm.tagger import Tagger, char_codes
 
 KINDS = ("email", "ip", "card", "phone")
+#: They take time in proportion to the text: an address is only sought from the first of its
+#: characters on, and a run of characters without an address behind it is passed over at once.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++)?"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -38,11 +40,12 @@ Span = tuple[str, int, int]
 def _passes(kind: str, text: str) -> bool:
     digits = re.sub(r"[^0-9]", "", text)
     if kind == "ip":
-        return all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in text.split("."))
-    if kind == "card":
+        parts = [p.lstrip("0") or "0" for p in text.split(".")]
+        return all(len(p) < 4 and int(p) <= 255 for p in parts)
+    if kind == "card" and len(digits) <= 19:
         twice = [2 * int(d) if i % 2 else int(d) for i, d in enumerate(reversed(digits))]
-        return 13 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in twice) % 10 == 0
-    return kind == "email" or 9 <= len(digits) <= 15
+        return 13 <= len(digits) and sum(d - 9 * (d > 9) for d in twice) % 10 == 0
+    return kind == "email" and "@" in text or kind == "phone" and 9 <= len(digits) <= 15
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -146,13 +149,15 @@ def tagged_spans(text: str, tagger: Tagger) -> list[Span]:
 def all_spans(text: str, tagger: Tagger | None) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and those with the tagger's plausible additions, in the same order."""
     base = pattern_spans(text)
-    added = []
+    added, taken = [], bytearray(len(text) if tagger else 0)
+    for _, a, b in base if tagger else []:
+        taken[a:b] = b"\1" * (b - a)
     for kind, a, b in tagged_spans(text, tagger) if tagger else []:
         while a < b and text[a] in " .,;:-":
             a += 1
         while a < b and text[b - 1] in " .,;:-(":
             b -= 1
-        apart = all(b <= x or y <= a for _, x, y in base) and not text[max(a - 1, 0) : a].isalnum() and not text[b : b + 1].isalnum()
+        apart = 1 not in taken[a:b] and not text[max(a - 1, 0) : a].isalnum() and not text[b : b + 1].isalnum()
         if a < b and apart and _plausible(kind, text[a:b]):
             added.append((kind, a, b))
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))

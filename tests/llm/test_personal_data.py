@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -86,3 +88,45 @@ def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "no data")], "doc_id bigint, text string")
     assert pd_.find_personal_data(docs).first().spans == ""
     assert pd_.find_personal_data(docs.limit(0)).collect() == []
+
+
+#: The patterns as they are defined, without the changes that keep their time in proportion to the text.
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def _plain_spans(text):
+    found = []
+    for kind, pattern in PLAIN.items():
+        for m in re.finditer(pattern, text):
+            digits = [int(c) for c in m[0] if c in "0123456789"]
+            doubled = sum(d if i % 2 == 0 else 2 * d if d < 5 else 2 * d - 9 for i, d in enumerate(digits[::-1]))
+            fine = {
+                "email": True,
+                "ip": all(int(p) < 256 for p in m[0].split(".")) if kind == "ip" else False,
+                "card": 13 <= len(digits) <= 19 and doubled % 10 == 0,
+                "phone": 9 <= len(digits) <= 15,
+            }
+            if fine[kind]:
+                found.append((kind, m.start(), m.end()))
+    return found
+
+
+def test_patterns_equal_their_definition():
+    """Random texts of the characters that matter, all made up."""
+    rnd = random.Random(2)
+    for _ in range(30_000):
+        text = "".join(rnd.choice(["a", "Z", "@", ".", "-", "_", "+", " ", "(", "0", "1", "4", "25", "255", "4111 1111 1111 1111", "é"]) for _ in range(rnd.randrange(40)))
+        assert pd_.pattern_spans(text) == _plain_spans(text), text
+
+
+def test_long_runs():
+    start = time.process_time()
+    assert pd_.pattern_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    for run in ("1" * 1_000_000, "a" * 1_000_000 + "@ 1", "+1" + "-" * 1_000_000, "1 " * 500_000):
+        assert pd_.pattern_spans(run) == []
+    assert time.process_time() - start < 10
