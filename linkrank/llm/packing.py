@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tokens import text_groups, tokenizer
+from linkrank.llm.tokens import Stretches, text_groups, tokenizer
 
 LENGTH = 1024
 END_ID = 0
@@ -76,16 +76,16 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_i
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sequence = TaskContext.get().partitionId() << 33
+        sequence, words = TaskContext.get().partitionId() << 33, tokenizer(vocabulary, spaced=True)
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
             for part in text_groups(texts):
-                table, sequence = pack_group(texts[part], sequence)
+                words.make_room()
+                table, sequence = pack_group(words, texts[part], sequence)
                 table["doc_id"] = batch["doc_id"].iloc[part].array[table.pop("row")]
                 yield table[names]
 
-    def pack_group(texts: list[str], sequence: int) -> tuple[pd.DataFrame, int]:
-        words = tokenizer(vocabulary, spaced=True)
+    def pack_group(words: Stretches, texts: list[str], sequence: int) -> tuple[pd.DataFrame, int]:
         codes, pieces = words.number(texts)
         ids, size = words.expand(codes), words.count[codes]
         last = np.cumsum(pieces)

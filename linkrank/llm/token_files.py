@@ -26,14 +26,17 @@ END_ID = 1
 
 
 def _tokenized(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """Ids of each document in order, with the number of ids before it in its cell."""
+    """Ids of each document in order, with the number of ids before it in its cell.
+
+    Each task ends with a row that has only ``counts``: how often it saw each id.
+    """
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cell, before = None, 0
+        cell, before, words, total = None, 0, tokenizer(vocabulary, spaced=False), np.zeros(0, np.int64)
         for batch in batches:
             texts = batch["text"].tolist()
             for part in text_groups(texts):
-                words = tokenizer(vocabulary, spaced=False)
+                words.make_room()
                 codes, pieces = words.number(texts[part])
                 ids, upto = words.expand(codes), np.append(0, np.cumsum(words.count[codes]))
                 ends = upto[np.append(0, np.cumsum(pieces))]
@@ -44,26 +47,30 @@ def _tokenized(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
                     cell, before = own, before if own == cell else 0
                     place.append(before)
                     before += int(size)
-                yield found.assign(before=place, size=np.diff(ends) + 1)[["cell", "doc_id", "before", "size", "ids"]]
-
+                own = np.bincount(np.append(ids, end_id), minlength=len(total))
+                own[end_id] += len(found) - 1
+                own[: len(total)] += total
+                total = own
+                yield found.assign(before=place, size=np.diff(ends) + 1, counts=None)[names]
+        yield pd.DataFrame([dict.fromkeys(names) | {"counts": total.astype("<i8").tobytes()}])
+
+    schema = "cell int, doc_id bigint, before bigint, size bigint, ids binary, counts binary"
+    names = [x.split()[0] for x in schema.split(", ")]
     rows = ordered_cells(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id")
     dealt = rows.repartition(shuffle_partitions(docs.sparkSession), "cell").sortWithinPartitions("cell", "doc_id", "text")
-    return dealt.select("cell", "doc_id", "text").mapInPandas(apply, "cell int, doc_id bigint, before bigint, size bigint, ids binary")
+    return dealt.select("cell", "doc_id", "text").mapInPandas(apply, schema)
 
 
 def _ids(data: bytes) -> np.ndarray:
     return np.frombuffer(np.frombuffer(data, np.uint8).reshape(4, -1).T.tobytes(), "<u4")
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(0, np.int64)
+def _each_count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for data in batch["ids"]:
-            own = np.bincount(_ids(data), minlength=len(total))
-            own[: len(total)] += total
-            total = own
-    found = np.flatnonzero(total)
-    yield pd.DataFrame({"id": found, "count": total[found]})
+        for data in batch["counts"]:
+            total = np.frombuffer(data, "<i8")
+            found = np.flatnonzero(total)
+            yield pd.DataFrame({"id": found, "count": total[found]})
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
@@ -73,7 +80,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     text.  A null text is empty; other columns are ignored.
     """
     tokens = written(_tokenized(docs, vocabulary, end_id), "zstd")
-    tokens.select("ids").mapInPandas(_count, "id bigint, count bigint").groupBy("id").agg(F.sum("count").alias("count")).write.parquet(f"{path}/frequencies")
+    counts = tokens.where("counts is not null").select("counts").mapInPandas(_each_count, "id bigint, count bigint")
+    counts.groupBy("id").agg(F.sum("count").alias("count")).write.parquet(f"{path}/frequencies")
+    tokens = tokens.where("counts is null").drop("counts")
     cells = tokens.groupBy("cell").agg(F.sum("size").alias("size")).orderBy("cell").collect()
     base = dict(zip([c.cell for c in cells], np.cumsum([0, *(c["size"] for c in cells)]).tolist()))
     shared = tokens.sparkSession.sparkContext.broadcast(_frequencies(tokens.sparkSession, path))

@@ -11,6 +11,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from tokenizers import Tokenizer
 
 #: A space after a visible character: no token spans this point.
 SAFE_CUT = re.compile(r"(?<=\S)(?= )")
-#: Stretches kept between batches, and characters worked on at a time.
-KEPT, GROUP = 1_000_000, 2**23
+#: Stretches that a table may hold before it starts anew, and characters worked on at a time.
+KEPT, GROUP = 400_000, 2**21
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -68,6 +69,11 @@ class Stretches:
         self.ids, self.start, self.count = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
         self.ends, self.loose = np.empty(0, bool), np.empty(0, bool)
 
+    def make_room(self) -> None:
+        """Forget all stretches if they are too many; their codes are void then."""
+        if len(self.codes) > KEPT:
+            self.clear()
+
     def number(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The stretches of all texts as one array of codes, and how many each text has."""
         lists = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
@@ -123,6 +129,7 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=2)
 def _encoder(path: str, spaced: bool) -> Callable[[list[str]], list[list[int]]]:
     """Ids of short strings by a vocabulary file, the same as the tokenizers library gives.
 
@@ -153,14 +160,9 @@ def _encoder(path: str, spaced: bool) -> Callable[[list[str]], list[list[int]]]:
     return encode
 
 
-_kept: dict[tuple[str, bool], Stretches] = {}
-
-
 def tokenizer(path: str, spaced: bool) -> Stretches:
-    """Stretches encoded by a vocabulary file, kept while the worker lives."""
-    found = _kept.get((path, spaced))
-    if not found:
-        found = _kept[path, spaced] = Stretches(_encoder(path, spaced), spaced)
-    if len(found.codes) > KEPT:
-        found.clear()
-    return found
+    """A new table of stretches for one task, encoded by a vocabulary file.
+
+    The worker process keeps the vocabulary for its next task, but not the table.
+    """
+    return Stretches(_encoder(path, spaced), spaced)

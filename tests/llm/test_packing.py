@@ -1,13 +1,15 @@
 """Packing against the library's own ids and a search over all cuts."""
 
+import gc
 import itertools
 import random
+import weakref
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from linkrank.llm import packing
+from linkrank.llm import packing, tokens
 from linkrank.llm.tokens import Stretches, tokenizer, vocabulary_path
 
 BYTES = vocabulary_path("byte_bpe_50k.json")
@@ -76,3 +78,16 @@ def test_stretch_table_restarts_when_full():
     words.clear()
     codes, _ = words.number(["ccc a"])
     assert words.expand(codes).tolist() == [3, 2]
+
+
+def test_tables_are_bounded_and_end_with_their_task(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT", 100)
+    words = tokenizer(vocabulary_path("byte_bpe_50k.json"), True)
+    for i in range(20):
+        words.make_room()
+        codes, _ = words.number([" ".join(f"w{i}x{j}" for j in range(60))])
+        assert len(words.expand(codes)) and len(words.codes) <= 161
+    table = weakref.ref(words)
+    del words
+    gc.collect()
+    assert table() is None and not tokenizer(vocabulary_path("byte_bpe_50k.json"), True).codes
