@@ -9,6 +9,9 @@ report is computed from the same ranking graph:
 * targets without a line become pages with no out-links,
 * ranks start at 1.0; base 0.15, damping 0.85, no normalisation; the run stops
   at the first round whose sum of squared rank changes is below 1.0.
+
+Report jobs also write their text to the folder ``out``, by default a new one under the
+checkpoint folder: ``<out>/text`` holds the report, ``<out>/rows`` the returned table.
 """
 
 from __future__ import annotations
@@ -26,7 +29,9 @@ from linkrank.operators.ordering import rank_order, top_k, top_k_per_group, with
 from linkrank.operators.pagerank import RankResult, pagerank
 from linkrank.session import job_folder
 from linkrank.sources.crawl import read_crawl_table
-from linkrank.sources.sinks import metric_line, summary_report, top_rank_lines, write_rows
+from linkrank.sources.sinks import (
+    metric_line, summary_report, top_rank_lines, write_lines, write_metric, write_report, write_rows, write_top_ranks,
+)
 
 TOP_K = 10
 log = logging.getLogger(__name__)
@@ -84,10 +89,12 @@ def load_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page", F.lit(1.0).alias("rank"), "out_degree", "neighbors")
 
 
-def state_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round 0 in rank-state text layout: ``page, line``."""
+def state_text_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Round 0 in rank-state text layout, ``page, line``, also written to ``<out>/iteration0``."""
     pages = crawl_graph(spark, data_dir).pages
-    return pages.select("page", state_line(F.col("page"), F.lit(1.0), F.col("out_degree"), F.col("neighbors")).alias("line"))
+    lines = pages.select("page", state_line(F.col("page"), F.lit(1.0), F.col("out_degree"), F.col("neighbors")).alias("line"))
+    write_lines(lines, f"{out or job_folder(spark, 'start-state')}/iteration0")
+    return lines
 
 
 def undeclared_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +120,12 @@ def crawl_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- statistics
 
 
-def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Size report of the raw non-blank lines: nodes, edges, max, min and mean out-degree."""
-    return G.crawl_summary(crawl_lines(spark, data_dir))
+    out = out or job_folder(spark, "summary")
+    summary = write_rows(G.crawl_summary(crawl_lines(spark, data_dir)), f"{out}/rows")
+    write_report(summary_report(summary), f"{out}/text")
+    return summary
 
 
 def summary_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +133,12 @@ def summary_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_report(crawl_summary(spark, data_dir))
 
 
-def count_crawl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_crawl_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every input line, blank lines included."""
-    return G.count_lines(crawl_lines(spark, data_dir))
+    out = out or job_folder(spark, "line-count")
+    count = write_rows(G.count_lines(crawl_lines(spark, data_dir)), f"{out}/rows")
+    write_metric(count, "NumOfNodes", "num_lines", f"{out}/text")
+    return count
 
 
 def line_count_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,17 +246,24 @@ def rank_mass_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_ten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def _top_ten(spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
+    out = out or job_folder(spark, "top-ten")
+    top = write_rows(top_k(with_ties(rank_crawl(spark, data_dir)), rank_order(), TOP_K), f"{out}/rows")
+    write_top_ranks(top, f"{out}/text")
+    return top
+
+
+def top_ten_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The ten best pages with their ranks and 8-decimal rank text."""
-    top = top_k(with_ties(rank_crawl(spark, data_dir)), rank_order(), TOP_K)
+    top = _top_ten(spark, data_dir, out)
     return top_rank_lines(top).join(top, "position").select(
         "position", "page", "rank", F.regexp_extract("line", r"\t(.*)$", 1).alias("rank_text")
     )
 
 
-def top_ten_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ten_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The top-ten report lines ``page TAB rank``, best first."""
-    return top_rank_lines(top_k(with_ties(rank_crawl(spark, data_dir)), rank_order(), TOP_K))
+    return top_rank_lines(_top_ten(spark, data_dir, out))
 
 
 def sorted_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

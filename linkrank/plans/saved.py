@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import plain_decimal
 from linkrank.operators import rounds as R
 from linkrank.operators.pagerank import RankGraph, RankResult, pagerank
+from linkrank.session import job_folder
 from linkrank.sources.rank_state import parse_state, read_state_table
-from linkrank.sources.sinks import write_rank_state
+from linkrank.sources.sinks import write_rank_state, write_round_lines, write_rows
 
 
 def saved_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,19 +96,28 @@ def validate_saved_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.validate_rounds(saved_state(spark, data_dir))
 
 
-def pair_saved_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's rank in every committed round beside the round before."""
-    return R.pair_rounds(saved_state(spark, data_dir))
+def pair_saved_rounds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each page's rank in every committed round beside the round before, also written as pair text to ``out``."""
+    pairs = R.pair_rounds(saved_state(spark, data_dir))
+    write_round_lines(R.pair_text(pairs), out or job_folder(spark, "rank-pairs"))
+    return pairs
 
 
-def saved_round_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum of squared rank changes between consecutive committed rounds."""
-    return R.round_residuals(pair_saved_rounds(spark, data_dir))
+def saved_round_residuals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Sum of squared rank changes between consecutive committed rounds.
+
+    ``<out>/text`` gets the residual line of each run and round, ``<out>/rows`` the returned table.
+    """
+    out = out or job_folder(spark, "residuals")
+    found = write_rows(R.round_residuals(R.pair_rounds(saved_state(spark, data_dir))), f"{out}/rows")
+    line = F.concat(F.lit("square value:\t"), plain_decimal(F.col("residual")))
+    write_round_lines(found.select("run", "iteration", line.alias("line")), f"{out}/text")
+    return found
 
 
 def rank_pair_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired ranks rendered as ``page TAB rank prev_rank `` lines."""
-    return R.pair_text(pair_saved_rounds(spark, data_dir))
+    return R.pair_text(R.pair_rounds(saved_state(spark, data_dir)))
 
 
 def pagerank_round(spark: SparkSession, data_dir: str) -> DataFrame:

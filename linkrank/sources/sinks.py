@@ -24,6 +24,11 @@ def write_rows(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_round_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``run, iteration, line`` as text, one folder for each run and round."""
+    df.select("run", "iteration", "line").write.partitionBy("run", "iteration").mode(mode).text(path)
+
+
 def write_ordered_lines(df: DataFrame, order: str, path: str, mode: str = "errorifexists") -> None:
     """Write a small, already-limited result as one text file in ``order``."""
     df.coalesce(1).sortWithinPartitions(order).select("line").write.mode(mode).text(path)

@@ -84,7 +84,7 @@ def test_no_python_udfs(spark, sf_small):
 def test_scans_read_only_needed_columns(spark, sf_small):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", _plan(EV.daily_link_churn(spark, sf_small)))
     assert schemas and all("crawler" not in s and "arrival_time" not in s for s in schemas)
-    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", _plan(C.crawl_summary(spark, sf_small)))
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", _plan(G.crawl_summary(C.crawl_lines(spark, sf_small))))
     assert schemas == ["struct<line:string>"]
 
 
