@@ -27,6 +27,7 @@ from linkrank.operators.approx import heavy_in_degree, rank_quantiles, walk_rank
 from linkrank.operators.hubs import hub_link_stats, hub_restart_ranks, two_hop_reach
 from linkrank.operators.ordering import rank_order, top_k, top_k_per_group, with_positions, with_ties
 from linkrank.operators.pagerank import RankResult, pagerank
+from linkrank.plans.run import run_ranking
 from linkrank.session import job_folder
 from linkrank.sources.crawl import read_crawl_table
 from linkrank.sources.sinks import (
@@ -205,9 +206,17 @@ def approx_in_degree_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFr
 # ---------------------------------------------------------------- ranking
 
 
-def rank_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final rank, out-degree and stopping round of every page."""
-    return ranking_run(spark, data_dir).ranks.select("page", "rank", "out_degree", "iterations")
+def rank_crawl(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Final rank, out-degree and stopping round of every page.
+
+    Every round, the summary and the top ten are written below ``out``, by default a new
+    folder under the checkpoint folder.
+    """
+    out = out or job_folder(spark, "ranking")
+    source = f"{data_dir}/crawl_lines.parquet"
+    run = run_ranking(spark, crawl_lines(spark, data_dir), f"{out}/work", f"{out}/summary", f"{out}/top", inputs=[source])
+    log.info("the ranks settled after %d rounds", run.iterations)
+    return run.result.ranks.select("page", "rank", "out_degree", "iterations")
 
 
 def rank_crawl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +257,7 @@ def rank_mass_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _top_ten(spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
     out = out or job_folder(spark, "top-ten")
-    top = write_rows(top_k(with_ties(rank_crawl(spark, data_dir)), rank_order(), TOP_K), f"{out}/rows")
+    top = write_rows(top_k(with_ties(ranking_run(spark, data_dir).ranks), rank_order(), TOP_K), f"{out}/rows")
     write_top_ranks(top, f"{out}/text")
     return top
 
@@ -268,7 +277,7 @@ def top_ten_text(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def sorted_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages with their 1-based place in falling rank order."""
-    return with_positions(with_ties(rank_crawl(spark, data_dir).select("page", "rank")), rank_order()).select(
+    return with_positions(with_ties(ranking_run(spark, data_dir).ranks.select("page", "rank")), rank_order()).select(
         "position", "page", "rank"
     )
 
@@ -309,7 +318,7 @@ def personalized_pagerank_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th, 99th and 99.9th percentiles of the final ranks."""
-    return rank_quantiles(rank_crawl(spark, data_dir), [0.5, 0.9, 0.99, 0.999])
+    return rank_quantiles(ranking_run(spark, data_dir).ranks, [0.5, 0.9, 0.99, 0.999])
 
 
 def approx_pagerank_walks(spark: SparkSession, data_dir: str, walks_per_page: int = 8, seed: int = 7) -> DataFrame:

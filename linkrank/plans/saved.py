@@ -120,20 +120,24 @@ def rank_pair_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.pair_text(R.pair_rounds(saved_state(spark, data_dir)))
 
 
-def pagerank_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One more round from each run's last committed round."""
-    state = saved_state(spark, data_dir)
+def pagerank_round(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One more round from each run's last committed round, also written as rank-state text below ``out``."""
+    lines = saved_lines(spark, data_dir)
+    state = parse_state(lines)
     latest = _latest(state)
-    ranks = pagerank(segment_graph(state, latest), rounds=1).ranks
+    ranks = write_resumed_rounds(lines, out or job_folder(spark, "next-round"), rounds=1).ranks
     links = state.join(latest, ["run", "iteration"], "left_semi").select("run", "page", "neighbors")
     return ranks.join(links, ["run", "page"]).select(
         "run", F.col("iterations").alias("round"), "page", "rank", "out_degree", "neighbors"
     )
 
 
-def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stopped run continued from its last committed round until it converges."""
-    return resume_runs(saved_state(spark, data_dir)).ranks.select("run", "page", "rank", "iterations")
+def resume_stopped_run(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every stopped run continued from its last committed round until it converges.
+
+    The new rounds are also written as rank-state text below ``out``.
+    """
+    return write_resumed_rounds(saved_lines(spark, data_dir), out or job_folder(spark, "resumed")).ranks.select("run", "page", "rank", "iterations")
 
 
 def rank_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:

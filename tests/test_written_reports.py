@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from linkrank.plans import crawl as C
 from linkrank.plans import saved as SV
+from linkrank.plans.run import saved_ranks
 
 
 def _text(spark, path):
@@ -28,3 +29,15 @@ def test_saved_round_reports(spark, sf_small, scratch):
     residuals = {(r.run, r.iteration): r.residual for r in SV.saved_round_residuals(spark, sf_small, f"{scratch}/squares").collect()}
     written = spark.read.text(f"{scratch}/squares/text").collect()
     assert {(r.run, r.iteration): float(r.value.removeprefix("square value:\t")) for r in written} == residuals
+
+
+def test_ranking_writes_its_rounds(spark, sf_small, scratch):
+    ranks = C.rank_crawl(spark, sf_small, f"{scratch}/run")
+    last = ranks.first().iterations
+    assert saved_ranks(spark, f"{scratch}/run/work").exceptAll(ranks).isEmpty()
+    assert len(_text(spark, f"{scratch}/run/work/squarevalue{last}")) == 1 and len(_text(spark, f"{scratch}/run/top")) == 10
+
+
+def test_next_round_is_written(spark, sf_small, scratch):
+    found = SV.pagerank_round(spark, sf_small, f"{scratch}/next")
+    assert len(_text(spark, f"{scratch}/next/runs/*/iteration*")) == found.count() > 0
