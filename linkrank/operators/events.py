@@ -59,6 +59,25 @@ def apply_decisions(base: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def crawl_link_rows(graph: CrawlGraph) -> DataFrame:
+    """The links of a crawl as rows of a stored link table."""
+    unseen = F.lit(None).cast("struct<event_time: timestamp, event_id: bigint, action: string>")
+    return base_links(graph).withColumn("last", unseen)
+
+
+def observed_link_rows(events: DataFrame) -> DataFrame:
+    """The latest valid observation of each link as rows of a stored link table."""
+    last = F.max(F.struct("event_time", "event_id", "action")).alias("last")
+    found = events.where(is_valid()).groupBy(F.col("src_page").alias("src"), F.col("dst_page").alias("dst")).agg(last)
+    return found.select("src", "dst", F.lit(None).cast("long").alias("links"), "last")
+
+
+def present_links(rows: DataFrame) -> DataFrame:
+    """The links that exist by a stored link table: ``src, dst, links`` (1 where only observed)."""
+    exists = F.coalesce(F.col("last.action"), F.lit("add")) == "add"
+    return rows.where(exists).select("src", "dst", F.coalesce("links", F.lit(1)).cast("long").alias("links"))
+
+
 def daily_churn(events: DataFrame) -> DataFrame:
     """Per UTC day: ``day, adds, drops, sources, targets`` over valid events."""
     v = valid_events(events).withColumn("day", utc_day())

@@ -6,6 +6,7 @@
 * :func:`with_positions` numbers every row 1..N: a range-partitioned sort, a
   per-task row index, and per-task offsets from a table with one row per task.
 * :func:`with_ties` gives near-equal ranks one common value to order by.
+* :func:`top_ranked` takes the best of them without sorting the rest.
 * :func:`top_k_per_group` keeps the first ``k`` rows of every group.  Rows are
   first cut to ``k`` per (group, salt bucket), so a huge group never lands in
   one window partition; the survivors (at most ``k * salts`` per group) are
@@ -63,6 +64,26 @@ def top_k(df: DataFrame, order: list[Column], k: int, position: str = "position"
     return head.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def top_ranked(df: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of ``page, rank, ...`` with ties by page, and their ``position``.
+
+    Gives the first rows of :func:`with_ties` in :func:`rank_order` without sorting all
+    pages: the k best ranks tell where ties begin, and scans for lower neighbours of the
+    last one find where its tie ends (mostly a single scan, as ties come from rounding).
+    """
+    best = [row[0] for row in df.select("rank").orderBy(F.col("rank").desc()).limit(k).collect()]
+    leads = [r for before, r in zip([None, *best], best) if before is None or before - r > abs(before) * TIE_GAP]
+    floor, lower = None, best[-1] if best else None
+    while floor != lower:
+        floor = lower
+        lower = df.where(F.lit(floor) - F.col("rank") <= abs(floor) * TIE_GAP).agg(F.min("rank")).first()[0]
+    leaders = F.array(*[F.lit(r) for r in leads]).cast("array<double>")
+    tied = df.where(F.col("rank") >= F.lit(floor)).withColumn(
+        "tied_rank", F.array_min(F.filter(leaders, lambda lead: lead >= F.col("rank")))
+    )
+    return top_k(tied, rank_order(), k).drop("tied_rank")
+
+
 def with_positions(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """Every row with its 1-based place in ``order`` (no gaps, no single-task window)."""
     # written once so that the ids, taken in sort order, are read back unchanged by both uses

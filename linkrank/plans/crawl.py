@@ -25,7 +25,7 @@ from linkrank.functions.text import state_line
 from linkrank.operators import graph as G
 from linkrank.operators.approx import heavy_in_degree, rank_quantiles, walk_ranks
 from linkrank.operators.hubs import hub_link_stats, hub_restart_ranks, two_hop_reach
-from linkrank.operators.ordering import rank_order, top_k, top_k_per_group, with_positions, with_ties
+from linkrank.operators.ordering import rank_order, top_k, top_k_per_group, top_ranked, with_positions, with_ties
 from linkrank.operators.pagerank import RankResult, pagerank
 from linkrank.plans.run import run_ranking
 from linkrank.session import job_folder
@@ -257,7 +257,7 @@ def rank_mass_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _top_ten(spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
     out = out or job_folder(spark, "top-ten")
-    top = write_rows(top_k(with_ties(ranking_run(spark, data_dir).ranks), rank_order(), TOP_K), f"{out}/rows")
+    top = write_rows(top_ranked(ranking_run(spark, data_dir).ranks, TOP_K), f"{out}/rows")
     write_top_ranks(top, f"{out}/text")
     return top
 

@@ -16,6 +16,7 @@ from linkrank.operators.ordering import top_k
 from linkrank.operators.pagerank import RankResult, pagerank
 from linkrank.plans.crawl import crawl_graph
 from linkrank.session import TableStash, job_folder
+from linkrank.sources.merged_table import link_table
 from linkrank.sources.sinks import write_rows
 
 
@@ -49,9 +50,16 @@ def link_event_quarantine(spark: SparkSession, data_dir: str, out: str | None =
     return write_rows(E.quarantine_events(link_events(spark, data_dir)), out or job_folder(spark, "quarantined-events"))
 
 
-def apply_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawl links after the latest observation of each link decides whether it exists."""
-    return E.current_links(crawl_graph(spark, data_dir), link_events(spark, data_dir))
+def apply_link_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Crawl links after the latest observation of each link decides whether it exists.
+
+    The observations are merged into a stored link table, in ``out`` or in a new folder
+    under the checkpoint folder.  A stream of observations can keep that table current.
+    """
+    table = link_table(spark, out or job_folder(spark, "links"))
+    table.load(E.crawl_link_rows(crawl_graph(spark, data_dir)))
+    table.write(E.observed_link_rows(link_events(spark, data_dir)), 0)
+    return E.present_links(table.read())
 
 
 def daily_link_churn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ and writes its output so that a replayed micro-batch changes nothing:
 
 * stateful dedupe (``dropDuplicates``) and running counts keep their state in
   the checkpoint's state store, so a restart neither loses nor repeats events;
-* upserted tables are kept as a change log: ``foreachBatch`` writes the rows a
+* running counts are kept as a change log: ``foreachBatch`` writes the rows a
   batch changed to ``batch=<id>``, overwriting that folder when a batch is
-  replayed, and readers take the newest value per key.  Link decisions are
-  merged by their ``(event_time, event_id)`` order, so arrival order, replays
-  and redeliveries never change the result.
+  replayed, and readers take the newest value per key;
+* links are merged into a stored table by the ``(event_time, event_id)`` order of
+  their observations, so arrival order, replays and redeliveries never change it.
 
 ``run_to_end`` drives a job with ``trigger(availableNow=True)``, which is how
 the batch-style entry points consume a whole table.
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.functions.events import LATE_AFTER_SECONDS, is_valid, lateness_seconds
-from linkrank.operators.events import EVENT_COLUMNS, apply_decisions
+from linkrank.operators.events import EVENT_COLUMNS, observed_link_rows
+from linkrank.sources.merged_table import MergedTable
 
 
 def _late() -> F.Column:
@@ -100,45 +101,54 @@ def start_late_events(events: DataFrame, out: str, checkpoint: str, trigger: dic
     return writer.trigger(**(trigger or {"availableNow": True})).start(out)
 
 
-def start_hourly_counts(
-    events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, final_only: bool = False
-) -> StreamingQuery:
-    """Adds and drops per UTC hour of event time, events up to six hours late accepted.
+HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, adds bigint, drops bigint"
+
 
-    The watermark trails the newest event time by six hours, so a window's
-    state is dropped once no accepted event can reach it; late events are
-    filtered by their own lateness, never counted twice (copies of one event
-    are dropped with the event's watermark-bounded dedupe state).
+def start_hourly_counts(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Adds and drops per UTC hour of event time, events up to six hours late accepted.
 
-    By default every micro-batch logs the windows it changed, so the table read
-    by :func:`read_hourly_counts` also holds windows still open at the end of
-    the input.  ``final_only=True`` appends each window to a Parquet table once,
-    when the watermark has passed its end and it can no longer change.
+    A window is written once, when the newest event time lies more than six hours past
+    its end, so that no accepted event can change it any more.  Copies of one event count
+    once.  :func:`close_hourly_counts` writes the windows still open when the input ends.
     """
+    # a second more than the limit: an event exactly at the limit still counts
     accepted = (
         events.where(is_valid() & (lateness_seconds() <= _late()))
-        .withWatermark("event_time", f"{LATE_AFTER_SECONDS} seconds")
+        .withWatermark("event_time", f"{LATE_AFTER_SECONDS + 1} seconds")
         .dropDuplicates(["event_id", "event_time"])
     )
     counts = accepted.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
-        F.sum(F.when(F.col("action") == "add", 1).otherwise(0)).cast("long").alias("adds"),
-        F.sum(F.when(F.col("action") == "drop", 1).otherwise(0)).cast("long").alias("drops"),
+        F.count(F.when(F.col("action") == "add", 1)).alias("adds"),
+        F.count(F.when(F.col("action") == "drop", 1)).alias("drops"),
     )
     rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "adds", "drops")
-    if final_only:
-        writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-        return writer.trigger(**(trigger or {"availableNow": True})).start(out)
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return writer.trigger(**(trigger or {"availableNow": True})).start(f"{out}/final")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_change(batch, out, batch_id)
 
-    writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update")
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def close_hourly_counts(spark: SparkSession, out: str, checkpoint: str) -> None:
+    """Write the windows still open at the end of the input, from the stopped job's state.
+
+    Call it once the input has ended for good: a job that goes on afterwards would write
+    these windows again.
+    """
+    # the counts are the job's first stateful operator, counted from its output
+    state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    counts = F.col("value").cast("struct<adds: bigint, drops: bigint>")
+    left = state.select(F.col("key.window").alias("w"), counts.alias("n"))
+    rows = left.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n.adds", "n.drops")
+    rows.write.mode("overwrite").parquet(f"{out}/open_at_end")
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    changes = read_changes(spark, out, "window_start timestamp, window_end timestamp, adds bigint, drops bigint")
-    return latest_per_key(changes, ["window_start"], ["window_end", "adds", "drops"])
+    """All windows written so far, each once."""
+    final = spark.read.schema(HOURLY_SCHEMA).parquet(f"{out}/final")
+    try:
+        return final.unionByName(spark.read.schema(HOURLY_SCHEMA).parquet(f"{out}/open_at_end"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return final
 
 
 def start_target_counts(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -166,39 +176,16 @@ def read_target_counts(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(changes, ["dst_page"], ["adds", "drops", "net"])
 
 
-DECISION_SCHEMA = "src string, dst string, event_time timestamp, event_id bigint, action string"
-
-
-def batch_decisions(batch: DataFrame) -> DataFrame:
-    """Latest valid observation per link within one micro-batch."""
-    last = F.max(F.struct("event_time", "event_id", "action")).alias("d")
-    return (
-        batch.where(is_valid())
-        .groupBy(F.col("src_page").alias("src"), F.col("dst_page").alias("dst"))
-        .agg(last)
-        .select("src", "dst", "d.event_time", "d.event_id", "d.action")
-    )
-
+def start_link_upserts(events: DataFrame, table: MergedTable, trigger: dict | None = None) -> StreamingQuery:
+    """Merge observations into a stored link table; those that cannot be applied go to its quarantine.
 
-def start_link_upserts(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert link decisions into the link table at ``table``; invalid events to its quarantine."""
+    The progress of the stream lies in the table's folder, since batch numbers belong to both.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_change(batch_decisions(batch), f"{table}/decisions", batch_id)
         bad = batch.where(~is_valid()).dropDuplicates(["event_id"])
-        write_change(bad, f"{table}/quarantine", batch_id)
+        write_change(bad, f"{table.path}/quarantine", batch_id)
+        table.write(observed_link_rows(batch), batch_id)
 
-    writer = events.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(sink).option("checkpointLocation", f"{table.path}/progress")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def current_decisions(spark: SparkSession, table: str) -> DataFrame:
-    """The deciding observation per link over every applied batch."""
-    changes = read_changes(spark, f"{table}/decisions", DECISION_SCHEMA)
-    last = F.max(F.struct("event_time", "event_id", "action")).alias("d")
-    return changes.groupBy("src", "dst").agg(last).select("src", "dst", "d.action")
-
-
-def read_link_table(spark: SparkSession, table: str, base: DataFrame) -> DataFrame:
-    """Current links: ``base`` (``src, dst, links``) with every applied decision merged."""
-    return apply_decisions(base, current_decisions(spark, table))

@@ -1,70 +1,142 @@
 """Ranks kept current while link observations stream in.
 
-Each micro-batch appends its link decisions to the link table's change log,
-rebuilds the current graph (crawl links merged with every decision so far)
-and continues ranking from the previous batch's ranks instead of from 1.0.
-Pages new to the graph start at 1.0.  Because a batch usually changes few
-links, the warm start is close to the new fixed point and the residual test
-stops after a few rounds.  Ranks of every batch are written under
-``ranks/batch=<id>``; a replayed batch rewrites the same folder.
+The crawl is ranked from scratch once.  From then on every page has a rank and a
+pending amount, the part of its rank that it has not passed on yet.  A batch of
+observations changes what its source pages give to their targets; only these
+differences become pending, and only pages with more than ``tolerance`` pending pass
+it on, over their own links.  A batch ends when no page has more, or when the squares
+of what such pages hold add up to no more than ``threshold``; the next batch takes up the
+rest.  So a batch shuffles what it changes, not the graph: links and ranks are scanned
+for the pages concerned, and only their rows are written.
+
+Ranks are those of the fixed point up to the pending amounts: all errors together are
+at most ``damping / (1 - damping)`` times the sum of the absolute pending amounts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkrank.operators.events import base_links, current_graph
+from linkrank.functions.events import is_valid
+from linkrank.operators.events import crawl_link_rows, observed_link_rows, present_links
 from linkrank.operators.graph import CrawlGraph
-from linkrank.operators.pagerank import INITIAL_RANK, RankGraph, pagerank
-from linkrank.streaming import jobs as J
+from linkrank.operators.pagerank import DAMPING, RankGraph, base_for, pagerank, pagerank_step
+from linkrank.session import TableStash
+from linkrank.sources.merged_table import MergedTable, link_table
+
+RANK_SCHEMA = "page string, state struct<batch: int, rank: double, pending: double, out_degree: bigint>"
+
+
+def _parts(df: DataFrame, page: str, rank=0.0, pending=0.0, out_degree=0) -> DataFrame:
+    """Amounts to add up for pages, each a column or a number."""
+    amounts = [(rank, "double", "rank"), (pending, "double", "pending"), (out_degree, "long", "out_degree")]
+    return df.select(F.col(page).alias("page"), *[F.lit(value).cast(kind).alias(name) for value, kind, name in amounts])
 
-RANK_SCHEMA = "page string, rank double, out_degree bigint, iterations int"
+
+def _added_up(parts: list[DataFrame]) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("rank", "pending", "out_degree")]
+    return reduce(DataFrame.unionByName, parts).groupBy("page").agg(*sums)
 
 
 class IncrementalRanker:
-    """Streaming PageRank over a crawl graph and a link-observation stream."""
+    """Ranks and links in a folder, brought up to date by a stream of link observations.
+
+    A page stays listed once it was part of the graph, also when it has lost all links.
+    """
 
-    def __init__(self, spark: SparkSession, graph: CrawlGraph, folder: str, **options):
+    def __init__(self, spark: SparkSession, folder: str, tolerance: float = 0.01, threshold: float = 0.1,
+                 damping: float = DAMPING, merge_every: int = 16):
         self.spark = spark
-        self.graph = graph
         self.folder = folder
-        self.options = options
+        self.tolerance = tolerance
+        self.threshold = threshold
+        self.damping = damping
+        self.links = link_table(spark, f"{folder}/links", merge_every)
+        self.ranks = MergedTable(spark, f"{folder}/ranks", RANK_SCHEMA, ["page"], {"state": F.max("state")}, merge_every)
+
+    def load(self, graph: CrawlGraph, **options) -> None:
+        """Rank the crawl from scratch, unless the folder holds ranks already."""
+        if self.ranks.is_loaded():
+            return
+        self.links.load(crawl_link_rows(graph))
+        whole = graph.rank_graph()
+        found = pagerank(whole, damping=self.damping, **options).ranks.select("page", "out_degree", "rank")
+        # another round adds to each page what the others have not passed on to it
+        after = pagerank_step(RankGraph(found, whole.edges), damping=self.damping).ranks
+        both = found.join(after.select("page", F.col("rank").alias("next")), "page")
+        self.ranks.load(self._rows(both.withColumn("pending", F.col("next") - F.col("rank")), -1))
 
-    @property
-    def table(self) -> str:
-        return f"{self.folder}/links"
+    def _rows(self, state: DataFrame, batch: int) -> DataFrame:
+        fields = F.struct(F.lit(batch).alias("batch"), "rank", "pending", "out_degree")
+        return state.select("page", fields.alias("state"))
 
-    @property
-    def ranks_path(self) -> str:
-        return f"{self.folder}/ranks"
+    def _stored(self, upto: int | None = None) -> DataFrame:
+        return self.ranks.read(upto).select("page", "state.rank", "state.pending", "state.out_degree")
 
     def current_ranks(self) -> DataFrame:
-        """Ranks after the newest applied batch (round-0 ranks before any batch)."""
-        changes = J.read_changes(self.spark, self.ranks_path, RANK_SCHEMA)
-        if changes.isEmpty():
-            pages = self.graph.pages
-            return pages.select("page", F.lit(INITIAL_RANK).alias("rank"), "out_degree", F.lit(0).alias("iterations"))
-        newest = changes.agg(F.max("batch")).first()[0]
-        return changes.where(F.col("batch") == newest).drop("batch")
+        """``page, rank, pending, out_degree``; the rank includes what is pending."""
+        return self._stored().withColumn("rank", F.col("rank") + F.col("pending"))
+
+    def _links_of(self, sources: DataFrame, upto: int) -> DataFrame:
+        # Spark filters the stored rows by source before it combines them
+        return present_links(self.links.read(upto).join(sources.select("src"), "src", "left_semi"))
+
+    def _changed(self, stash: TableStash, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The pages that a batch concerns, with the differences it makes as pending amounts."""
+        sources = stash.save(batch.where(is_valid()).select(F.col("src_page").alias("src")).distinct(), "sources", [])
+        stored = self._stored(batch_id - 1)
+        ranks = stash.save(stored.join(sources.select(F.col("src").alias("page")), "page", "left_semi"), "senders", [])
+        parts = []
+        for name, upto, sign in (("before", batch_id - 1, -1), ("after", batch_id, 1)):
+            links = stash.save(self._links_of(sources, upto), name, [])
+            degrees = links.groupBy("src").agg(F.sum("links").alias("degree"))
+            givers = degrees.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
+            gift = F.lit(sign * self.damping) * F.col("rank") * F.col("links") / F.col("degree")
+            parts.append(_parts(links.join(givers, "src"), "dst", pending=gift))
+            parts.append(_parts(degrees, "src", out_degree=F.col("degree") * sign))
+            # every end of a link is named, those of new pages without a rank too
+            parts.append(_parts(links, "dst"))
+        changes = stash.save(_added_up(parts), "changes", [])
+        named = stored.join(changes.select("page", F.lit(True).alias("named")), "page", "left")
+        known = named.where(F.col("named") | (F.abs("pending") > self.tolerance)).drop("named")
+        new = changes.join(stored.select("page"), "page", "left_anti")
+        return _added_up([changes, known, _parts(new, "page", pending=base_for(self.damping))])
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        J.write_change(J.batch_decisions(batch), f"{self.table}/decisions", batch_id)
-        links = J.read_link_table(self.spark, self.table, base_links(self.graph))
-        rg = current_graph(self.graph, links)
-        previous = self._before(batch_id)
-        pages = rg.pages.join(previous, "page", "left").select(
-            "page", "out_degree", F.coalesce(F.col("rank"), F.lit(INITIAL_RANK)).alias("rank")
-        )
-        result = pagerank(RankGraph(pages, rg.edges), **self.options)
-        J.write_change(result.ranks.select("page", "rank", "out_degree", "iterations"), self.ranks_path, batch_id)
-
-    def _before(self, batch_id: int) -> DataFrame:
-        changes = J.read_changes(self.spark, self.ranks_path, RANK_SCHEMA).where(F.col("batch") < batch_id)
-        newest = changes.agg(F.max("batch")).first()[0]
-        return changes.where(F.col("batch") == newest).select("page", "rank")
+        self.links.write(observed_link_rows(batch), batch_id)
+        stash = TableStash(self.spark)
+        stored = self._stored(batch_id - 1)
+        state = self._changed(stash, batch, batch_id)
+        passes = F.abs("pending") > self.tolerance
+        k = 0
+        while True:
+            left = Observation(f"passing{k}_{stash.tag}")
+            held = F.sum(F.when(passes, F.col("pending") * F.col("pending")))
+            state = stash.save(state.observe(left, held.alias("squares")), f"state{k}", [])
+            if k:
+                stash.discard(f"state{k - 1}")
+            if (left.get["squares"] or 0.0) <= self.threshold:
+                break
+            unit = F.lit(self.damping) * F.col("pending") / F.col("out_degree")
+            senders = state.where(passes & (F.col("out_degree") > 0)).select(F.col("page").alias("src"), unit.alias("unit"))
+            gifts = self._links_of(senders, batch_id).join(senders, "src")
+            sent = _added_up([_parts(gifts, "dst", pending=F.col("unit") * F.col("links"))])
+            settled = _parts(
+                state, "page", F.col("rank") + F.when(passes, F.col("pending")).otherwise(0.0),
+                F.when(passes, 0.0).otherwise(F.col("pending")), F.col("out_degree"),
+            )
+            reached = stored.join(sent.select("page"), "page", "left_semi").join(state.select("page"), "page", "left_anti")
+            state = _added_up([settled, reached, sent])
+            k += 1
+        self.ranks.write(self._rows(state, batch_id), batch_id)
+        for name in ("sources", "senders", "before", "after", "changes", f"state{k}"):
+            stash.discard(name)
 
     def start(self, events: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        writer = events.writeStream.foreachBatch(self._apply).option("checkpointLocation", f"{self.folder}/checkpoint")
+        """Apply a stream of observations to the loaded ranks."""
+        writer = events.writeStream.foreachBatch(self._apply).option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(**(trigger or {"availableNow": True})).start()

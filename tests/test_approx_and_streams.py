@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import events as E
 from linkrank.plans import crawl as C
 from linkrank.plans import events as EV
+from linkrank.sources.merged_table import link_table
 from linkrank.streaming import jobs as J
 from linkrank.streaming.pagerank import IncrementalRanker
 
@@ -117,18 +118,19 @@ def test_streams_match_batch_across_restart(spark, sf_small, scratch):
     parts = _split_events(spark, sf_small, os.path.join(scratch, "split"))
     incoming = os.path.join(scratch, "feed")
     out = os.path.join(scratch, "out")
-    base = E.base_links(C.crawl_graph(spark, sf_small))
     graph = C.crawl_graph(spark, sf_small)
-    ranker = IncrementalRanker(spark, graph, os.path.join(out, "ranks"), threshold=1e-8)
+    ranker = IncrementalRanker(spark, os.path.join(out, "ranks"))
+    ranker.load(graph)
+    table = link_table(spark, f"{out}/links", merge_every=2)
+    table.load(E.crawl_link_rows(graph))
     for batch in (parts[:2], parts[2:]):
         _feed(spark, batch, incoming)
         stream = J.event_stream(spark, os.path.join(incoming, "incoming"), files_per_trigger=1)
         J.run_to_end(J.start_dedupe(stream, f"{out}/dedupe", f"{out}/ck-dedupe"))
         J.run_to_end(J.start_target_counts(stream, f"{out}/targets", f"{out}/ck-targets"))
         J.run_to_end(J.start_hourly_counts(stream, f"{out}/hourly", f"{out}/ck-hourly"))
-        J.run_to_end(J.start_hourly_counts(stream, f"{out}/final", f"{out}/ck-final", final_only=True))
         J.run_to_end(J.start_late_events(stream, f"{out}/late", f"{out}/ck-late"))
-        J.run_to_end(J.start_link_upserts(stream, f"{out}/links", f"{out}/ck-links"))
+        J.run_to_end(J.start_link_upserts(stream, table))
         J.run_to_end(ranker.start(stream))
 
     events = EV.link_events(spark, sf_small)
@@ -140,9 +142,11 @@ def test_streams_match_batch_across_restart(spark, sf_small, scratch):
     want = E.late_events(events)
     assert_same_rows(spark.read.parquet(f"{out}/late"), want.columns, want.collect(), ["event_id"])
     want = E.current_links(graph, events)
-    assert_same_rows(J.read_link_table(spark, f"{out}/links", base), want.columns, want.collect(), ["src", "dst"])
+    assert_same_rows(E.present_links(table.read()), want.columns, want.collect(), ["src", "dst"])
 
-    hourly = {r.window_start: (r.adds, r.drops) for r in J.read_hourly_counts(spark, f"{out}/hourly").collect()}
+    before_end = J.read_hourly_counts(spark, f"{out}/hourly").collect()
+    J.close_hourly_counts(spark, f"{out}/hourly", f"{out}/ck-hourly")
+    hourly = J.read_hourly_counts(spark, f"{out}/hourly").collect()
     accepted = E.valid_events(events).where(
         (F.unix_micros("arrival_time") - F.unix_micros("event_time")) <= 6 * 3600 * 1_000_000
     )
@@ -150,13 +154,18 @@ def test_streams_match_batch_across_restart(spark, sf_small, scratch):
         F.sum(F.when(F.col("action") == "add", 1).otherwise(0)).alias("a"),
         F.sum(F.when(F.col("action") == "drop", 1).otherwise(0)).alias("d"),
     )
-    assert hourly == {r.w: (r.a, r.d) for r in exact.collect()}
-    final_rows = spark.read.parquet(f"{out}/final").collect()
-    assert len({r.window_start for r in final_rows}) == len(final_rows)
-    assert all(hourly[r.window_start] == (r.adds, r.drops) for r in final_rows)
-
-    # with a tight stop rule, warm-started batches and a run from scratch reach the same fixed point
-    final = {r.page: r.rank for r in ranker.current_ranks().collect()}
-    scratch_ranks = {r.page: r.rank for r in EV.rank_current(spark, sf_small, threshold=1e-8).ranks.collect()}
-    assert set(final) == set(scratch_ranks)
-    assert all(abs(final[p] - scratch_ranks[p]) < 1e-3 for p in final)
+    exact = {r.w: (r.a, r.d) for r in exact.collect()}
+    for rows in (before_end, hourly):
+        # each window comes once and with its last value
+        assert len({r.window_start for r in rows}) == len(rows)
+        assert all(exact[r.window_start] == (r.adds, r.drops) for r in rows)
+    assert 0 < len(before_end) < len(hourly) == len(exact)
+
+    # the amounts still pending bound how far the ranks are from those of a run from scratch
+    final = {r.page: r for r in ranker.current_ranks().collect()}
+    scratch_ranks = {r.page: r for r in EV.rank_current(spark, sf_small, threshold=1e-8).ranks.collect()}
+    assert set(scratch_ranks) <= set(final)
+    assert all(final[p].out_degree == r.out_degree for p, r in scratch_ranks.items())
+    bound = 0.85 / 0.15 * sum(abs(r.pending) for r in final.values()) + 1e-3
+    assert sum(abs(final[p]["rank"] - r["rank"]) for p, r in scratch_ranks.items()) <= bound
+    assert bound < 0.1 * sum(r["rank"] for r in scratch_ranks.values())
