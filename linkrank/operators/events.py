@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.events import LATE_AFTER_SECONDS, invalid_reason, is_valid, lateness_seconds, utc_day
+from linkrank.functions.text import MIN_PAGE_ID_LENGTH, TOKEN_PATTERN
 from linkrank.operators.graph import CrawlGraph
 from linkrank.operators.ordering import top_k_per_group
 from linkrank.operators.pagerank import RankGraph
@@ -187,3 +188,25 @@ def current_graph(graph: CrawlGraph, links: DataFrame) -> RankGraph:
         "page", F.coalesce(F.col("out_degree"), F.lit(0)).cast("long").alias("out_degree")
     )
     return RankGraph(pages, links)
+
+
+def split_by_text(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links that adjacency-list text can hold, and the others."""
+    is_token = [F.col(page).rlike(rf"\A{TOKEN_PATTERN}\z") for page in ("src", "dst")]
+    fits = is_token[0] & is_token[1] & (F.length("src") >= MIN_PAGE_ID_LENGTH)
+    return links.where(fits), links.where(~fits)
+
+
+def crawl_text(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """``page, line``: every page, then its targets in binary order, repeated links repeated.
+
+    Takes in ``pages`` (``page``) and both ends of ``links``; page ids below the shortest
+    length of the ranking graph get no line.  A page's links make one line, so they must fit
+    into a task, as they do when the line is read.
+    """
+    listed = links.groupBy(F.col("src").alias("page")).agg(F.sort_array(F.collect_list(F.struct("dst", "links"))).alias("found"))
+    ends = [pages.select("page"), links.select(F.col("dst").alias("page")), links.select(F.col("src").alias("page"))]
+    known = ends[0].unionByName(ends[1]).unionByName(ends[2]).distinct().where(F.length("page") >= MIN_PAGE_ID_LENGTH)
+    targets = F.flatten(F.transform("found", lambda link: F.array_repeat(link["dst"], link["links"].cast("int"))))
+    words = F.concat(F.array("page"), F.coalesce(targets, F.array().cast("array<string>")))
+    return known.join(listed, "page", "left").select("page", F.array_join(words, " ").alias("line"))

@@ -14,10 +14,11 @@ from linkrank.operators.approx import approx_distinct
 from linkrank.operators.graph import CrawlGraph
 from linkrank.operators.ordering import top_k
 from linkrank.operators.pagerank import RankResult, pagerank
-from linkrank.plans.crawl import crawl_graph
+from linkrank.functions.text import first_token
+from linkrank.plans.crawl import crawl_graph, crawl_lines
 from linkrank.session import TableStash, job_folder
 from linkrank.sources.merged_table import link_table
-from linkrank.sources.sinks import write_rows
+from linkrank.sources.sinks import write_lines, write_rows
 
 
 def link_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +31,14 @@ def rank_current(spark: SparkSession, data_dir: str, **options) -> RankResult:
     return _rank_merged(crawl_graph(spark, data_dir), link_events(spark, data_dir), **options)
 
 
-def _rank_merged(graph: CrawlGraph, events: DataFrame, **options) -> RankResult:
+def _merged_links(graph: CrawlGraph, events: DataFrame) -> DataFrame:
     merged = E.current_links(graph, events)
     # written once: the page set, the degrees and the edges all read the merged links
-    links = TableStash(merged.sparkSession).save(merged, "current_links", ["src"], spread=True)
-    return pagerank(E.current_graph(graph, links), **options)
+    return TableStash(merged.sparkSession).save(merged, "current_links", ["src"], spread=True)
+
+
+def _rank_merged(graph: CrawlGraph, events: DataFrame, **options) -> RankResult:
+    return pagerank(E.current_graph(graph, _merged_links(graph, events)), **options)
 
 
 def dedupe_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +101,43 @@ def rank_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return top_k(moved, order, k).select("position", "page", "old_rank", "new_rank", "change")
 
 
+def crawl_backlog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Known pages that the crawl has no line for, by current rank: what to fetch next.
+
+    Pages that only have dropped lines (a short id, a repeated page) were fetched and are
+    not listed.  The list is written with the highest rank first, as Parquet files in that
+    order, in ``out`` or in a new folder under the checkpoint folder.
+    """
+    graph = crawl_graph(spark, data_dir)
+    links = _merged_links(graph, link_events(spark, data_dir))
+    fetched = crawl_lines(spark, data_dir).select(first_token(F.col("line")).alias("page"))
+    incoming = links.groupBy(F.col("dst").alias("page")).agg(
+        F.sum("links").alias("in_links"), F.count(F.lit(1)).alias("linking_pages")
+    )
+    waiting = pagerank(E.current_graph(graph, links)).ranks.join(fetched, "page", "left_anti")
+    found = waiting.join(incoming, "page", "left").select(
+        "page", "rank", F.coalesce("in_links", F.lit(0)).alias("in_links"), F.coalesce("linking_pages", F.lit(0)).alias("linking_pages")
+    )
+    return write_rows(found.orderBy(F.col("rank").desc(), "page"), out or job_folder(spark, "crawl-backlog"))
+
+
+def refresh_crawl_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The crawl text with all observations applied, for the next ranking run: ``page, line``.
+
+    ``<out>/text`` holds the lines, one for each page of at least three characters, and
+    ``<out>/left_out`` the links that crawl text cannot hold: from a shorter page id, or with
+    an id that is empty or contains white space.  Without ``out`` both lie in a new folder
+    under the checkpoint folder.  The old crawl text stays as it is.
+    """
+    out = out or job_folder(spark, "crawl-text")
+    graph = crawl_graph(spark, data_dir)
+    links, left_out = E.split_by_text(_merged_links(graph, link_events(spark, data_dir)))
+    write_rows(left_out, f"{out}/left_out")
+    lines = write_rows(E.crawl_text(graph.pages.select("page"), links), f"{out}/rows")
+    write_lines(lines, f"{out}/text")
+    return lines
+
+
 def approx_distinct_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct targets of valid observations, per crawler and overall."""
     v = link_events(spark, data_dir).where(E.is_valid())  # copies do not change a distinct count
