@@ -34,6 +34,8 @@ ANCHOR = re.compile(r"[0-9@]")
 WINDOW, MOVE = 64, 32
 #: Windows used for training, at most.
 TRAIN_WINDOWS = 2500
+#: Respelled copies of their spans that are added.
+COPIES = 2400
 Span = tuple[str, int, int]
 
 
@@ -74,14 +76,29 @@ def _window_tags(spans: list[Span], start: int) -> np.ndarray:
     return tags
 
 
-def _respelled(kind: str, text: str, rnd: random.Random) -> str:
-    """The same kind of data in a form that people also write."""
+def respelled(kind: str, text: str, rnd: random.Random) -> str:
+    """Data of the same kind with other digits, in a form that people also write."""
+    if kind == "ip":
+        return ".".join(str(rnd.randrange(256)) for _ in range(4))
+    text = re.sub("[0-9]", lambda _: str(rnd.randrange(10)), text)
     if kind == "phone":
-        text = re.sub(r"^\+[0-9]{1,3}[ .-]?", "", text) if rnd.random() < 0.6 else text
+        text = re.sub(r"^\+[0-9]{1,3}[ .-]?", "", text) if rnd.random() < 0.7 else text
         return text.replace(" ", rnd.choice(" .-")).replace("-", rnd.choice("-. "))
     if kind == "email":
         return text.replace("@", rnd.choice(["@", " @ ", "@ "]))
-    return text
+    digits, gap = re.sub("[^0-9]", "", text), rnd.choice(["", " ", "-", ".", "  "])
+    return gap.join(digits[i : i + 4] for i in range(0, len(digits), 4))
+
+
+def _copy(text: str, span: Span, plain: list[str], rnd: random.Random) -> tuple[str, list[Span]]:
+    """A window with a respelled span, half of the time between the words of a window without any."""
+    kind, a, b = span
+    new, before, after = respelled(kind, text[a:b], rnd), text[:a], text[b:]
+    if plain and rnd.random() < 0.5:
+        host = rnd.choice(plain)
+        cut = rnd.choice([0, *(m.end() for m in re.finditer(" ", host[: WINDOW - 8]))])
+        before, after = host[:cut], " " + host[cut:]
+    return before + new + after, [(kind, len(before), len(before) + len(new))]
 
 
 def train_tagger(docs: DataFrame, windows: int = TRAIN_WINDOWS) -> Tagger | None:
@@ -113,15 +130,16 @@ def train_tagger(docs: DataFrame, windows: int = TRAIN_WINDOWS) -> Tagger | None
     return fit_tagger(rows)
 
 
-def fit_tagger(windows: list[tuple[str, list[Span]]], steps: int = 400) -> Tagger:
-    """Train on windows with their spans, and on a respelled copy of each that has a single span."""
-    rnd, batch = random.Random(1), 48
-    rows = list(windows)
-    for text, spans in windows:
-        if len(spans) == 1:
-            ((kind, a, b),) = spans
-            new = _respelled(kind, text[a:b], rnd)
-            rows.append((text[:a] + new + text[b:], [(kind, a, a + len(new))]))
+def fit_tagger(windows: list[tuple[str, list[Span]]], copies: int = COPIES, steps: int = 150, batch: int = 128) -> Tagger:
+    """Train on windows with their spans, and on respelled copies of those with a single span.
+
+    Every kind gets an equal share of the copies, however rare it is.
+    """
+    rnd, rows = random.Random(1), list(windows)
+    plain = [text for text, spans in windows if not spans]
+    single = [[(text, spans[0]) for text, spans in windows if len(spans) == 1 and spans[0][0] == kind] for kind in KINDS]
+    for own in filter(None, single):
+        rows += [_copy(*own[i % len(own)], plain, rnd) for i in range(copies // len(KINDS))]
     codes = np.stack([char_codes(text[:WINDOW].ljust(WINDOW)) for text, _ in rows])
     tags = np.stack([_window_tags(spans, 0) for _, spans in rows])
     return Tagger(2 * len(KINDS) + 1).fit(codes, tags, epochs=max(1, steps * batch // len(rows)), batch=batch)
@@ -157,12 +175,23 @@ def all_spans(text: str, tagger: Tagger | None) -> tuple[list[Span], list[Span]]
             a += 1
         while a < b and text[b - 1] in " .,;:-(":
             b -= 1
+        a, b = _whole_words(text, a, b)
         apart = 1 not in taken[a:b] and not text[max(a - 1, 0) : a].isalnum() and not text[b : b + 1].isalnum()
         if a < b and apart and _plausible(kind, text[a:b]):
             added.append((kind, a, b))
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
+def _whole_words(text: str, a: int, b: int) -> tuple[int, int]:
+    """The span with the rest of the words it cuts, as far as they fit into a window."""
+    first, last = max(a - WINDOW, 0), min(b + WINDOW, len(text))
+    while first < a < b and text[a].isalnum() and text[a - 1].isalnum():
+        a -= 1
+    while a < b < last and text[b - 1].isalnum() and text[b].isalnum():
+        b += 1
+    return a, b
+
+
 def _plausible(kind: str, text: str) -> bool:
     """Whether a tagged span can be what its tag says, whatever its spelling."""
     shapes = {"email": r"[\w.%+-]+ ?@ ?[\w-]+(\.[\w-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}", "card": r"[0-9][0-9 .-]+", "phone": r"[+(0-9][0-9 ().-]+"}

@@ -22,10 +22,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _total(x: np.ndarray, axis: int) -> np.ndarray:
-    """Logarithm of a sum of exponentials."""
-    top = x.max(axis=axis, keepdims=True)
-    return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
+def _moved(x: np.ndarray, ways: np.ndarray) -> np.ndarray:
+    """Logarithms of the sums of exp(x) over all transitions, whose weights ``ways`` holds."""
+    top = x.max(axis=1, keepdims=True)
+    return top + np.log(np.exp(x - top) @ ways)
 
 
 class Tagger:
@@ -79,12 +79,13 @@ class Tagger:
         n, length = codes.shape
         runs = {w: self._run(codes, w) for w in ("ahead", "back")}
         scores, move, rows = self._scores(runs), self.w["move"], np.arange(n)
+        ways = np.exp(move)
         alpha, beta = [scores[:, 0]], [np.zeros_like(scores[:, 0])]
         for t in range(1, length):
-            alpha.append(_total(alpha[-1][:, :, None] + move, 1) + scores[:, t])
-            beta.append(_total(move + (scores[:, length - t] + beta[-1])[:, None], 2))
+            alpha.append(_moved(alpha[-1], ways) + scores[:, t])
+            beta.append(_moved(scores[:, length - t] + beta[-1], ways.T))
         beta.reverse()
-        norm = _total(alpha[-1], 1)
+        norm = _moved(alpha[-1], np.ones((len(move), 1)))[:, 0]
         grads = {k: np.zeros_like(v) for k, v in self.w.items()}
         d = np.exp(np.stack(alpha, 1) + np.stack(beta, 1) - norm[:, None, None])
         gold = -norm
@@ -92,8 +93,9 @@ class Tagger:
             d[rows, t, tags[:, t]] -= 1
             gold = gold + scores[rows, t, tags[:, t]]
             if t:
-                pair = alpha[t - 1][:, :, None] + move + (scores[:, t] + beta[t] - norm[:, None])[:, None]
-                grads["move"] += np.exp(pair).sum(axis=0)
+                top = alpha[t - 1].max(axis=1, keepdims=True)
+                after = np.exp(scores[:, t] + beta[t] + top - norm[:, None])
+                grads["move"] += ways * (np.exp(alpha[t - 1] - top).T @ after)
                 np.subtract.at(grads["move"], (tags[:, t - 1], tags[:, t]), 1)
                 gold = gold + move[tags[:, t - 1], tags[:, t]]
         grads["bias"] = d.sum(axis=(0, 1))

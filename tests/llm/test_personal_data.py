@@ -130,3 +130,21 @@ def test_long_runs():
     for run in ("1" * 1_000_000, "a" * 1_000_000 + "@ 1", "+1" + "-" * 1_000_000, "1 " * 500_000):
         assert pd_.pattern_spans(run) == []
     assert time.process_time() - start < 10
+
+
+def test_tagger_finds_respelled_data():
+    """Trained on one half of the made-up rows, it finds respelled data of the other half that no pattern matches."""
+    rows = [(text[max(text.find(found) - 20, 0) :][: pd_.WINDOW], found) for _, found, text in _rows(400)]
+    windows = [(text, [s for s in pd_.pattern_spans(text) if text[s[1] : s[2]] == found]) for text, found in rows]
+    tagger, rnd = pd_.fit_tagger(windows[::2]), random.Random(6)
+    found = missed = 0
+    for text, spans in windows[1::2]:
+        for kind, a, b in spans[:1]:
+            new = pd_.respelled(kind, text[a:b], rnd)
+            text = text[:a] + new + text[b:]
+            base, spans = pd_.all_spans(text, tagger)
+            valid = kind == "email" or kind == "phone" and re.search(r"[0-9][ ().-]+[0-9]", new)
+            if valid and not any(s[1] < a + len(new) and s[2] > a for s in base):
+                found += (kind, a, a + len(new)) in spans
+                missed += (kind, a, a + len(new)) not in spans
+    assert found + missed >= 30 and found >= 0.9 * (found + missed), (found, missed)
