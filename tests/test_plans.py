@@ -9,7 +9,7 @@ import pytest
 
 from linkrank.operators import graph as G
 from linkrank.operators.ordering import rank_order, top_k, with_ties
-from linkrank.operators.pagerank import pagerank
+from linkrank.operators.pagerank import RankGraph, pagerank
 from linkrank.plans import crawl as C
 from linkrank.plans import events as EV
 from linkrank.plans import saved as SV
@@ -55,6 +55,16 @@ def test_one_exchange_per_round_and_no_growth(spark, sf_small, round_plans, no_a
     assert max(sizes) - min(sizes) < 200
 
 
+def test_rounds_carry_numbers_and_are_saved_without_a_shuffle(spark, sf_small, round_plans, no_auto_broadcast):
+    graph = C.crawl_graph(spark, sf_small)
+    saved = []
+    pages = graph.pages.select("page", "out_degree", "neighbors")
+    pagerank(RankGraph(pages, graph.rank_graph().edges), rounds=2, on_round=lambda k, state, residual: saved.append(state))
+    assert all("page#" not in plan for plan in round_plans.values())
+    assert [_plan(state).count("Exchange") for state in saved] == [0, 0, 0]
+    assert {"page", "rank", "prev_rank", "out_degree", "neighbors"} <= set(saved[2].columns)
+
+
 def test_grouped_rounds_also_shuffle_once(spark, sf_small, round_plans, no_auto_broadcast):
     SV.resume_stopped_run(spark, sf_small).count()
     assert round_plans and all(p.count("Exchange") == 1 for p in round_plans.values())
