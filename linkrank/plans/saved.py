@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import plain_decimal
 from linkrank.operators import rounds as R
+from linkrank.operators.joins import bounded_broadcast
 from linkrank.operators.pagerank import RankGraph, RankResult, pagerank
-from linkrank.session import job_folder
+from linkrank.session import TableStash, job_folder
 from linkrank.sources.rank_state import parse_state, read_state_table
-from linkrank.sources.sinks import write_rank_state, write_round_lines, write_rows
+from linkrank.sources.sinks import write_rank_state, write_round_lines, write_rounds, write_rows
 
 
 def saved_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def _latest(state: DataFrame) -> DataFrame:
 
 def resume_runs(state: DataFrame, **options) -> RankResult:
     """Continue every run from its last committed round until it converges."""
-    return pagerank(segment_graph(state, _latest(state)), **options)
+    return pagerank(segment_graph(state, bounded_broadcast(_latest(state))), **options)
 
 
 def write_resumed_rounds(lines: DataFrame, out_root: str, mode: str = "errorifexists", **options) -> RankResult:
@@ -63,17 +64,21 @@ def write_resumed_rounds(lines: DataFrame, out_root: str, mode: str = "errorifex
     Round k of run r goes to ``<out_root>/runs/<r>/iteration<k>`` for every k
     after the run's last committed round; committed rounds and attempt output
     of the input are neither read back nor touched.  Only run names and round
-    numbers reach the driver; each folder is written by its own Spark job.
+    numbers reach the driver.  The lines of all new rounds are stored once, by run
+    and round, so that the Spark job of each folder reads only its own.
     """
     state = parse_state(lines)
-    latest = _latest(state)
-    result = resume_runs(state, keep_history=True, **options)
-    links = state.join(latest, ["run", "iteration"], "left_semi").select("run", "page", "neighbors")
+    stash = TableStash(lines.sparkSession)
+    # one row per run
+    latest = bounded_broadcast(stash.save(_latest(state), "latest", []))
+    last = stash.save(state.join(latest, ["run", "iteration"], "left_semi"), "last", ["run", "page"], spread=True)
+    result = resume_runs(last, keep_history=True, **options)
     new = (
         result.history.join(latest.withColumnRenamed("iteration", "last"), "run")
         .where(F.col("iteration") > F.col("last"))
-        .join(links, ["run", "page"])
+        .join(last.select("run", "page", "neighbors"), ["run", "page"])
     )
+    new = write_rounds(new.select("run", "iteration", "page", "rank", "out_degree", "neighbors"), f"{stash.root}/rounds")
     for row in new.select("run", "iteration").distinct().orderBy("run", "iteration").collect():
         part = new.where((F.col("run") == row.run) & (F.col("iteration") == row.iteration))
         write_rank_state(part, f"{out_root}/runs/{row.run}/iteration{row.iteration}", mode)

@@ -70,6 +70,13 @@ def test_grouped_rounds_also_shuffle_once(spark, sf_small, round_plans, no_auto_
     assert round_plans and all(p.count("Exchange") == 1 for p in round_plans.values())
 
 
+def test_each_resumed_round_is_written_from_its_own_rows(spark, sf_small, scratch, monkeypatch):
+    plans, original = [], SV.write_rank_state
+    monkeypatch.setattr(SV, "write_rank_state", lambda part, *rest: (plans.append(_plan(part)), original(part, *rest)))
+    SV.write_resumed_rounds(SV.saved_lines(spark, sf_small), scratch)
+    assert plans and all("Join" not in plan and "PartitionFilters: [isnotnull(run" in plan for plan in plans)
+
+
 def test_top_k_is_take_ordered(spark, sf_small):
     ranks = C.rank_crawl(spark, sf_small)
     assert "TakeOrderedAndProject" in _plan(top_k(with_ties(ranks), rank_order(), 10))
