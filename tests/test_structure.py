@@ -188,3 +188,13 @@ def test_suggested_hubs(spark):
         top = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:10]
         expected |= {(topic, i + 1, page, n) for i, (page, n) in enumerate(top)}
     assert {tuple(r) for r in authority.suggest_hubs(_graph(spark, lines), hubs).collect()} == expected
+
+
+def test_regions_take_one_search_for_the_core_and_one_for_the_rest(spark, monkeypatch):
+    searches, original = [], segments.reachable_pages
+    monkeypatch.setattr(segments, "reachable_pages", lambda *args: (searches.append(args), original(*args))[1])
+    texts = ["in1 aaa side", "aaa bbb", "bbb aaa out1", "out1 out2", "lone"]
+    lines = spark.createDataFrame([("f", i, text) for i, text in enumerate(texts)], "file_name string, byte_offset long, line string")
+    found = {r.page: r.region for r in segments.bow_tie_regions(G.build_graph(lines, materialize=True)).collect()}
+    assert found == {"in1": "in", "aaa": "core", "bbb": "core", "out1": "out", "out2": "out", "side": "attached", "lone": "apart"}
+    assert len(searches) == 2
