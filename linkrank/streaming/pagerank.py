@@ -6,8 +6,8 @@ observations changes what its source pages give to their targets; only these
 differences become pending, and only pages with more than ``tolerance`` pending pass
 it on, over their own links.  A batch ends when no page has more, or when the squares
 of what such pages hold add up to no more than ``threshold``; the next batch takes up the
-rest.  So a batch shuffles what it changes, not the graph: links and ranks are scanned
-for the pages concerned, and only their rows are written.
+rest.  The links are combined and numbered once for a batch; after that each step shuffles
+only what its pages pass on.  Only the rows of pages that changed are added to the ranks.
 
 Ranks are those of the fixed point up to the pending amounts: all errors together are
 at most ``damping / (1 - damping)`` times the sum of the absolute pending amounts.
@@ -17,14 +17,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.functions.events import is_valid
 from linkrank.operators.events import crawl_link_rows, observed_link_rows, present_links
 from linkrank.operators.graph import CrawlGraph
-from linkrank.operators.pagerank import DAMPING, RankGraph, base_for, pagerank, pagerank_step
+from linkrank.operators.pagerank import DAMPING, RankGraph, base_for, pagerank, pagerank_step, pass_on
 from linkrank.session import TableStash
 from linkrank.sources.merged_table import MergedTable, link_table
 
@@ -86,7 +86,7 @@ class IncrementalRanker:
         return present_links(self.links.read(upto).join(sources.select("src"), "src", "left_semi"))
 
     def _changed(self, stash: TableStash, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The pages that a batch concerns, with the differences it makes as pending amounts."""
+        """All pages, with the differences that a batch makes as pending amounts."""
         sources = stash.save(batch.where(is_valid()).select(F.col("src_page").alias("src")).distinct(), "sources", [])
         stored = self._stored(batch_id - 1)
         ranks = stash.save(stored.join(sources.select(F.col("src").alias("page")), "page", "left_semi"), "senders", [])
@@ -100,41 +100,23 @@ class IncrementalRanker:
             parts.append(_parts(degrees, "src", out_degree=F.col("degree") * sign))
             # every end of a link is named, those of new pages without a rank too
             parts.append(_parts(links, "dst"))
-        changes = stash.save(_added_up(parts), "changes", [])
-        named = stored.join(changes.select("page", F.lit(True).alias("named")), "page", "left")
-        known = named.where(F.col("named") | (F.abs("pending") > self.tolerance)).drop("named")
-        new = changes.join(stored.select("page"), "page", "left_anti")
-        return _added_up([changes, known, _parts(new, "page", pending=base_for(self.damping))])
+        changes = _added_up(parts).select("page", F.col("pending").alias("more"), F.col("out_degree").alias("links"))
+        # a new page has no rank yet and passes on its base first
+        return stored.join(changes, "page", "full").select(
+            "page",
+            F.coalesce("rank", F.lit(0.0)).alias("rank"),
+            (F.coalesce("pending", F.lit(base_for(self.damping))) + F.coalesce("more", F.lit(0.0))).alias("pending"),
+            (F.coalesce("out_degree", F.lit(0)) + F.coalesce("links", F.lit(0))).alias("out_degree"),
+            F.col("more").isNotNull().alias("changed"),
+        )
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.links.write(observed_link_rows(batch), batch_id)
         stash = TableStash(self.spark)
-        stored = self._stored(batch_id - 1)
-        state = self._changed(stash, batch, batch_id)
-        passes = F.abs("pending") > self.tolerance
-        k = 0
-        while True:
-            left = Observation(f"passing{k}_{stash.tag}")
-            held = F.sum(F.when(passes, F.col("pending") * F.col("pending")))
-            state = stash.save(state.observe(left, held.alias("squares")), f"state{k}", [])
-            if k:
-                stash.discard(f"state{k - 1}")
-            if (left.get["squares"] or 0.0) <= self.threshold:
-                break
-            unit = F.lit(self.damping) * F.col("pending") / F.col("out_degree")
-            senders = state.where(passes & (F.col("out_degree") > 0)).select(F.col("page").alias("src"), unit.alias("unit"))
-            gifts = self._links_of(senders, batch_id).join(senders, "src")
-            sent = _added_up([_parts(gifts, "dst", pending=F.col("unit") * F.col("links"))])
-            settled = _parts(
-                state, "page", F.col("rank") + F.when(passes, F.col("pending")).otherwise(0.0),
-                F.when(passes, 0.0).otherwise(F.col("pending")), F.col("out_degree"),
-            )
-            reached = stored.join(sent.select("page"), "page", "left_semi").join(state.select("page"), "page", "left_anti")
-            state = _added_up([settled, reached, sent])
-            k += 1
-        self.ranks.write(self._rows(state, batch_id), batch_id)
-        for name in ("sources", "senders", "before", "after", "changes", f"state{k}"):
-            stash.discard(name)
+        graph = RankGraph(self._changed(stash, batch, batch_id), present_links(self.links.read(batch_id)))
+        state = pass_on(stash, graph, self.tolerance, self.threshold, self.damping)
+        self.ranks.write(self._rows(state.where("changed"), batch_id), batch_id)
+        stash.discard_all()
 
     def start(self, events: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Apply a stream of observations to the loaded ranks."""

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from linkrank.functions.text import plain_decimal, truncated_fixed
 from linkrank.operators import graph as G
 from linkrank.operators.ordering import rank_order, top_k, with_positions, with_ties
-from linkrank.operators.pagerank import RankGraph, pagerank
+from linkrank.operators.pagerank import RankGraph, pagerank, pass_on
 from linkrank.plans.run import OverlappingPathsError, run_ranking
+from linkrank.session import TableStash
 from linkrank.sources.crawl import read_crawl_text
 from linkrank.sources.rank_state import parse_pairs, parse_state
 from linkrank.sources.sinks import rank_state_lines, write_metric, write_rank_pairs
@@ -283,3 +284,19 @@ def test_command_line_run(spark, scratch, capsys):
     assert main([crawl, *outs, "--overwrite", "--strict"]) == 0
     with pytest.raises(OverlappingPathsError):
         main([crawl, scratch, outs[1], outs[2], "--overwrite"])
+
+
+def test_pending_ranks_are_passed_on_along_links(spark):
+    pages = spark.createDataFrame(
+        [("aaa", 1.0, 1.0, 2, False), ("bbb", 1.0, 0.0, 1, False), ("ccc", 1.0, 0.004, 0, False), ("ddd", 1.0, 0.0, 0, False)],
+        "page string, rank double, pending double, out_degree bigint, changed boolean",
+    )
+    edges = spark.createDataFrame([("aaa", "bbb", 1), ("aaa", "ccc", 1), ("bbb", "ccc", 1)], "src string, dst string, links bigint")
+    for hot_degree in (1 << 15, 2):
+        stash = TableStash(spark)
+        found = pass_on(stash, RankGraph(pages, edges), tolerance=0.01, threshold=0.0, damping=0.5, hot_degree=hot_degree)
+        got = {r.page: (r["rank"], r.pending, r.changed) for r in found.collect()}
+        stash.discard_all()
+        # ccc gets 0.25 in the first round, and 0.125 by way of bbb in the second
+        assert got["aaa"] == (2.0, 0.0, True) and got["bbb"] == (1.25, 0.0, True) and got["ddd"] == (1.0, 0.0, False)
+        assert got["ccc"] == (pytest.approx(1.379), 0.0, True)
