@@ -127,6 +127,15 @@ def test_periods(spark):
     assert len(found) == len(set(found)) and set(found) == _periods(links, events)
 
 
+def test_periods_shuffle_the_observations_once(spark):
+    start = dt.datetime(2026, 3, 1)
+    events = [(i, f"s{i % 50}", f"t{i % 7}", ("add", "drop")[i % 3 % 2], start + dt.timedelta(hours=i)) for i in range(400)]
+    rows = spark.createDataFrame(events, "event_id bigint, src_page string, dst_page string, action string, event_time timestamp")
+    found = periods.link_periods(spark.createDataFrame([("s1", "t1")], "src string, dst string"), rows)
+    found.collect()
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_open_periods_are_the_current_links(spark, sf_small):
     still = structure.link_periods(spark, sf_small).where("valid_to is null").select("src", "dst").collect()
     assert sorted(still) == sorted(apply_link_events(spark, sf_small).select("src", "dst").collect())
