@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
 from linkrank.operators.ordering import rank_order, top_k, with_ties
@@ -140,3 +141,25 @@ def test_stash_discards_only_its_own_tables(spark):
     root = stash.root.removeprefix("file:")
     assert sorted(os.listdir(root)) == ["kept"]
     assert kept.count() == 10
+
+
+def test_rank_tables_have_no_more_buckets_than_cores_for_few_pages(spark):
+    """More buckets mean more tasks, and each task sends a sum of its own for every page."""
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    ring = spark.range(500).select(F.format_string("page%d", "id").alias("page"), F.lit(1).alias("out_degree"))
+    edges = spark.range(500).select(
+        F.format_string("page%d", "id").alias("src"), F.format_string("page%d", (F.col("id") + 1) % 500).alias("dst"), F.lit(1).alias("links")
+    )
+    known = {t.name for t in spark.catalog.listTables()}
+    spark.conf.set("spark.sql.shuffle.partitions", 4 * cores)
+    try:
+        ranks = pagerank(RankGraph(ring, edges), rounds=2).ranks.collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(4 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(ranks) == 500 and all(abs(r["rank"] - 1.0) < 1e-12 for r in ranks)
+    state = next(t.name for t in spark.catalog.listTables() if t.name not in known and t.name.endswith("state2"))
+    rows = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {state}").collect()}
+    assert int(rows["Num Buckets"]) == cores
+    # every task writes the bucket that it summed up, so the sums were shuffled into as many parts
+    assert len(spark.table(state).inputFiles()) <= cores
