@@ -88,7 +88,7 @@ def hot_targets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_current_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final ranks of the up-to-date link graph."""
-    return rank_current(spark, data_dir).ranks.select("page", "rank", "out_degree", "iterations")
+    return rank_current(spark, data_dir, only_ranks=True).ranks.select("page", "rank", "out_degree", "iterations")
 
 
 def rank_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
