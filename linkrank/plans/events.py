@@ -94,8 +94,8 @@ def rank_current_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The twenty pages whose rank moved most between the crawl and the current graph."""
     graph = crawl_graph(spark, data_dir)
-    old = pagerank(graph.rank_graph()).ranks.select("page", F.col("rank").alias("old_rank"))
-    new = _rank_merged(graph, link_events(spark, data_dir)).ranks.select("page", F.col("rank").alias("new_rank"))
+    old = pagerank(graph.rank_graph(), only_ranks=True).ranks.select("page", F.col("rank").alias("old_rank"))
+    new = _rank_merged(graph, link_events(spark, data_dir), only_ranks=True).ranks.select("page", F.col("rank").alias("new_rank"))
     moved = old.join(new, "page").withColumn("change", F.col("new_rank") - F.col("old_rank"))
     order = [F.abs(F.col("change")).desc(), F.col("page").asc()]
     return top_k(moved, order, k).select("position", "page", "old_rank", "new_rank", "change")
