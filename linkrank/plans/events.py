@@ -114,7 +114,7 @@ def crawl_backlog(spark: SparkSession, data_dir: str, out: str | None = None) ->
     incoming = links.groupBy(F.col("dst").alias("page")).agg(
         F.sum("links").alias("in_links"), F.count(F.lit(1)).alias("linking_pages")
     )
-    waiting = pagerank(E.current_graph(graph, links)).ranks.join(fetched, "page", "left_anti")
+    waiting = pagerank(E.current_graph(graph, links), only_ranks=True).ranks.join(fetched, "page", "left_anti")
     found = waiting.join(incoming, "page", "left").select(
         "page", "rank", F.coalesce("in_links", F.lit(0)).alias("in_links"), F.coalesce("linking_pages", F.lit(0)).alias("linking_pages")
     )
